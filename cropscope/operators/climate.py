@@ -25,14 +25,18 @@ def tag_lines(climate_lines: DataFrame) -> DataFrame:
             .where(F.col("measure").isin(*MEASURES)))
 
 
-def parse_lines(tagged: DataFrame) -> DataFrame:
-    """Data lines (not line 1) with ``year`` and ``value`` parsed; NULL where unparsable."""
-    text = trim_space(F.col("line"))
-    parts = F.split(text, ",", -1)
+def line_fields() -> dict:
+    """``year`` and ``value`` of a 'year,value' line after trimming; NULL where unparsable."""
+    parts = F.split(trim_space(F.col("line")), ",", -1)
     well_formed = F.size(parts) == 2
     year = F.when(well_formed & F.get(parts, 0).rlike(r"^[+-]?[0-9]+$"), F.get(parts, 0).try_cast("int"))
     value = F.when(well_formed, F.get(parts, 1).try_cast("double"))
-    return tagged.where(F.col("line_no") != 1).withColumns({"year": year, "value": value})
+    return {"year": year, "value": value}
+
+
+def parse_lines(tagged: DataFrame) -> DataFrame:
+    """Data lines (not line 1) with ``year`` and ``value`` parsed; NULL where unparsable."""
+    return tagged.where(F.col("line_no") != 1).withColumns(line_fields())
 
 
 def clean_climate(climate_lines: DataFrame) -> DataFrame:

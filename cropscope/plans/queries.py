@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropscope.operators import change, clean, climate, panel, rank
+from cropscope.operators import change, clean, climate, panel, profile, rank, regression, stats
+from cropscope.plans import views
 from cropscope.plans.study import Study
+from cropscope.session import shared_dir
+from cropscope.sources import catalog
+from cropscope.sources.raw import read_raw
 
 
 # Cleaning ---------------------------------------------------------------
@@ -158,3 +162,152 @@ def hist_production_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_drop_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return change.price_drop_share(Study(spark, data_dir).changes_clean)
+
+
+# Statistics -------------------------------------------------------------
+
+def corr_price_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.corr_price_production(Study(spark, data_dir).panel)
+
+
+def corr_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.corr_change_rates(Study(spark, data_dir).changes)
+
+
+def corr_change_rates_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.corr_change_rates(Study(spark, data_dir).changes_clean)
+
+
+def corr_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    return stats.corr_summary({"price_production": stats.corr_price_production(s.panel),
+                               "change_rates": stats.corr_change_rates(s.changes),
+                               "change_rates_clean": stats.corr_change_rates(s.changes_clean)})
+
+
+def corr_yield_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Study(spark, data_dir).yield_correlation
+
+
+def corr_yield_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.corr_yield_weather_summary(Study(spark, data_dir).yield_correlation)
+
+
+def yield_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Study(spark, data_dir).heatmap
+
+
+def approx_yield_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.approx_yield_quantiles(Study(spark, data_dir).panel)
+
+
+def approx_price_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.approx_price_change_quantiles(Study(spark, data_dir).changes_clean)
+
+
+def approx_countries_per_crop(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.approx_countries_per_crop(Study(spark, data_dir).panel)
+
+
+# Models -----------------------------------------------------------------
+
+def price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Study(spark, data_dir).price_model
+
+
+def price_regression_gd(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return regression.price_regression_gd(Study(spark, data_dir).changes_clean)
+
+
+def yield_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Study(spark, data_dir).yield_model
+
+
+def yield_regression_gd(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return regression.yield_regression_gd(Study(spark, data_dir).panel)
+
+
+def elastic_net_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regression.elastic_net_regression(Study(spark, data_dir).panel)
+
+
+def predict_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    return regression.predict_yield(s.panel, s.yield_model)
+
+
+def predict_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Study(spark, data_dir).price_scored
+
+
+def price_series_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Study(spark, data_dir).price_mse
+
+
+def yield_series_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    return regression.series_mse(regression.predict_yield(s.panel, s.yield_model))
+
+
+def price_mse_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regression.mse_describe(Study(spark, data_dir).price_mse)
+
+
+def yield_mse_summary(spark: SparkSession, data_dir: str, cap: float = 1e11) -> DataFrame:
+    return regression.mse_summary(Study(spark, data_dir).yield_model, cap)
+
+
+def series_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    return regression.series_model_summary(s.panel, s.price_model, s.price_mse, s.yield_model)
+
+
+# Dashboard views ----------------------------------------------------------
+
+def view_top_yields(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
+    return views.view_top_yields(rank.top_crops(Study(spark, data_dir).totals, "yield", 10), country)
+
+
+def view_yield_heatmap(spark: SparkSession, data_dir: str, crop: str | None = None) -> DataFrame:
+    return views.view_yield_heatmap(Study(spark, data_dir).heatmap, crop)
+
+
+def view_weather_yield(spark: SparkSession, data_dir: str, country: str | None = None,
+                       crop: str | None = None, precipitation: float = 270.0,
+                       temperature: float = 20.0) -> DataFrame:
+    s = Study(spark, data_dir)
+    return views.view_weather_yield(s.panel, s.yield_model, country, crop, precipitation, temperature)
+
+
+def view_price_change(spark: SparkSession, data_dir: str, country: str | None = None,
+                      crop: str | None = None, production_change: float = 1.0) -> DataFrame:
+    s = Study(spark, data_dir)
+    return views.view_price_change(s.changes, s.price_model, country, crop, production_change)
+
+
+# Profiles and catalogue ---------------------------------------------------
+
+def profile_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_production(Study(spark, data_dir).production)
+
+
+def profile_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    return profile.profile_prices(s.raw.price_current, s.raw.price_archive,
+                                  clean.current_prices_long(s.raw.price_current),
+                                  clean.archive_prices_long(s.raw.price_archive),
+                                  s.prices, clean.prices_dense_wide(s.prices))
+
+
+def profile_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_climate(Study(spark, data_dir).raw.climate_lines)
+
+
+def climate_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.climate_year_gaps(Study(spark, data_dir).climate)
+
+
+def ingest_area_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.ingest_area_catalog(read_raw(spark, data_dir, "catalog_pages"))

@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropscope.operators import change, clean, climate, panel, rank
+from cropscope.operators import change, clean, climate, panel, rank, regression, stats
 from cropscope.sources.raw import RawInputs
 
 
@@ -62,3 +62,27 @@ class Study:
     @cached_property
     def changes_clean(self) -> DataFrame:
         return change.drop_abnormal_periods(self.changes, self.normal)
+
+    @cached_property
+    def price_model(self) -> DataFrame:
+        return regression.price_regression(self.changes_clean)
+
+    @cached_property
+    def yield_model(self) -> DataFrame:
+        return regression.yield_regression(self.panel)
+
+    @cached_property
+    def price_scored(self) -> DataFrame:
+        return regression.predict_price_change(self.changes_clean, self.price_model)
+
+    @cached_property
+    def price_mse(self) -> DataFrame:
+        return regression.series_mse(self.price_scored)
+
+    @cached_property
+    def yield_correlation(self) -> DataFrame:
+        return stats.corr_yield_weather(self.panel)
+
+    @cached_property
+    def heatmap(self) -> DataFrame:
+        return stats.yield_heatmap(self.panel)
