@@ -207,7 +207,8 @@ FROM clean_prices GROUP BY country_code, crop_code"""
 
 QUARANTINE_REASON_COUNTS_SQL = r"""
 WITH numbered AS (
-  SELECT *, row_number() OVER (PARTITION BY COLUMNS(*) ORDER BY loaded_at) AS copy_no,
+  SELECT *, row_number() OVER (PARTITION BY area_code, area, item_code, item, element_code, element, year_code,
+                                           year, unit, value, flag, loaded_at) AS copy_no,
          max(loaded_at) OVER (PARTITION BY area_code, item_code, element_code, year) AS latest,
          TRY_CAST(regexp_replace(value, '^\s+|\s+$', '', 'g') AS DOUBLE) AS v
   FROM crop_elements),

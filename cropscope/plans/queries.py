@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cropscope.operators import change, clean, climate, panel, profile, rank, regression, stats
-from cropscope.plans import views
+from cropscope.plans import jobs, views
+from cropscope.plans.store import TableStore
 from cropscope.plans.study import Study
 from cropscope.session import shared_dir
-from cropscope.sources import catalog
-from cropscope.sources.raw import read_raw
+from cropscope.sources import catalog, sinks
+from cropscope.sources.raw import RawInputs, read_raw
 
 
 # Cleaning ---------------------------------------------------------------
@@ -311,3 +312,97 @@ def climate_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_area_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.ingest_area_catalog(read_raw(spark, data_dir, "catalog_pages"))
+
+
+# Stage jobs -----------------------------------------------------------------
+# Each wrapper runs the stages the job reads from, then the job itself, into a
+# store in the session's shared folder.
+
+def _cleaned_store(spark: SparkSession, data_dir: str) -> tuple[TableStore, RawInputs]:
+    store = TableStore(spark)
+    raw = RawInputs.load(spark, data_dir)
+    jobs.clean_all(store, raw)
+    return store, raw
+
+
+def _panel_store(spark: SparkSession, data_dir: str) -> TableStore:
+    store, raw = _cleaned_store(spark, data_dir)
+    jobs.panel_job(store, raw.area_codes)
+    return store
+
+
+def clean_production_saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark)
+    jobs.clean_production_job(store, RawInputs.load(spark, data_dir))
+    return store.read("production")
+
+
+def quarantine_production_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark)
+    raw = RawInputs.load(spark, data_dir)
+    jobs.clean_production_job(store, raw)
+    return clean.reason_counts(clean.classify_production_rows(raw.crop_elements))
+
+
+def clean_prices_saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark)
+    jobs.clean_prices_job(store, RawInputs.load(spark, data_dir))
+    return store.read("prices")
+
+
+def clean_climate_saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark)
+    jobs.clean_climate_job(store, RawInputs.load(spark, data_dir))
+    return jobs.saved_climate(store)
+
+
+def panel_saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _panel_store(spark, data_dir).read("panel")
+
+
+def price_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs._counts(spark, jobs.price_change_job(_panel_store(spark, data_dir)))
+
+
+def yield_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs._counts(spark, jobs.yield_ranking_job(_panel_store(spark, data_dir)))
+
+
+def yield_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs._counts(spark, jobs.yield_weather_job(_panel_store(spark, data_dir)))
+
+
+def price_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _panel_store(spark, data_dir)
+    jobs.price_change_job(store)
+    jobs.price_regression_job(store)
+    return store.read("price_model")
+
+
+def yield_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _panel_store(spark, data_dir)
+    jobs.yield_regression_job(store)
+    return store.read("yield_model")
+
+
+def run_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.run_all(spark, data_dir)
+
+
+def export_dashboard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark)
+    jobs.run_all(spark, data_dir, store)
+    return jobs.export_dashboard_csv(store, f"{store.root}/export/{store.run_id}")
+
+
+def prices_dense_wide_saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark)
+    wide = clean.prices_dense_wide(Study(spark, data_dir).prices)
+    return sinks.write_delimited(wide, f"{store.root}/prices_dense_wide/{store.run_id}")
+
+
+def ingest_area_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark)
+    areas = catalog.ingest_area_catalog(read_raw(spark, data_dir, "catalog_pages"))
+    sinks.write_json_by_key(areas, "id", f"{store.root}/area_catalog/{store.run_id}")
+    return areas
