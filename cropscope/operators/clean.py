@@ -41,9 +41,9 @@ def latest_elements(crop_elements: DataFrame) -> DataFrame:
                  _latest_of(schemas.PRODUCTION, "value", "area", "item").alias("production")))
 
 
-def production_from_latest(latest: DataFrame) -> DataFrame:
-    """Cleaned production rows from ``latest_elements``; incomplete keys are dropped."""
-    parsed = latest.select(
+def parse_latest(latest: DataFrame) -> DataFrame:
+    """Every key of ``latest_elements`` with names cleaned and values parsed (NULL when unusable)."""
+    return latest.select(
         F.col("area_code").alias("country_code"),
         production_name(F.col("production.area")).alias("country"),
         F.col("item_code").alias("crop_code"),
@@ -53,8 +53,16 @@ def production_from_latest(latest: DataFrame) -> DataFrame:
         parse_double(F.col("yield.value")).alias("yield"),
         parse_double(F.col("production.value")).alias("production"),
     )
-    return parsed.where(F.col("area_harvested").isNotNull() & F.col("yield").isNotNull()
-                        & F.col("production").isNotNull())
+
+
+def is_complete() -> Column:
+    """All three measures of a parsed key are usable."""
+    return F.col("area_harvested").isNotNull() & F.col("yield").isNotNull() & F.col("production").isNotNull()
+
+
+def production_from_latest(latest: DataFrame) -> DataFrame:
+    """Cleaned production rows from ``latest_elements``; incomplete keys are dropped."""
+    return parse_latest(latest).where(is_complete())
 
 
 def clean_production(crop_elements: DataFrame) -> DataFrame:

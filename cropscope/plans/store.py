@@ -1,6 +1,6 @@
 """Saved tables: parquet in the shared folder, published through the catalog.
 
-Every write goes to a new folder ``<root>/<table>/<run id>``; only after the
+Every write goes to a new folder ``<root>/<table>/<run id>-<n>``; only after the
 write has committed is the catalog table pointed at it. A job stopped
 part-way therefore never leaves a half-written table behind: readers keep
 seeing the previous complete version, and a rerun writes a fresh folder.
@@ -26,13 +26,16 @@ class TableStore:
         self.root = (root or f"{shared_dir(spark)}/tables").rstrip("/")
         self.database = database
         self.run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+        self._writes = 0
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_{database}'")
 
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}/{self.run_id}"
+        """A new folder for the next version of ``name``."""
+        self._writes += 1
+        return f"{self.root}/{name}/{self.run_id}-{self._writes:04d}"
 
     def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
         """Write ``df`` as a new version of table ``name``, publish it, return its row count."""
