@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropscope.functions.numeric import change_rate, ratio, round_tenth
+from cropscope.operators.clean import CLEAN_PRICES_CTE
 from cropscope.operators.panel import PANEL_CTE
 
 CHANGE_COLUMNS = ("country", "crop", "year", "production", "production_change_rate",
@@ -179,3 +180,35 @@ SELECT count(*) FILTER (WHERE producer_price_change_rate < -0.5) AS n_drop,
        (count(*) FILTER (WHERE producer_price_change_rate < -0.5 AND production_change_rate > 0))::DOUBLE
          / nullif(count(*) FILTER (WHERE producer_price_change_rate < -0.5), 0) AS share
 FROM changes_clean"""
+
+
+def currency_jumps(prices: DataFrame, factor: float = 100.0) -> DataFrame:
+    """Area-years where local prices jump or collapse by at least ``factor`` against the year before.
+
+    A currency change moves the prices of all crops of an area at once, so
+    the share of jumping crops per (country_code, year) separates it from a
+    single crop's price shock. Repeated or overlapping prices of a series-year
+    count once, by their largest value. Only area-years with a jump are kept.
+    """
+    series_year = prices.groupBy("country_code", "crop_code", "year").agg(F.max("producer_price").alias("price"))
+    previous = series_year.select("country_code", "crop_code", (F.col("year") + 1).alias("year"),
+                                  F.col("price").alias("_prev"))
+    paired = series_year.join(previous, ["country_code", "crop_code", "year"]) \
+        .withColumn("_ratio", ratio(F.col("price"), F.col("_prev")))
+    counts = paired.where(F.col("_ratio").isNotNull()).groupBy("country_code", "year").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("_ratio") >= F.lit(factor)).alias("n_up"),
+        F.count_if(F.col("_ratio") <= F.lit(1.0 / factor)).alias("n_down"))
+    return (counts.where(F.col("n_up") + F.col("n_down") > 0)
+            .withColumn("share", (F.col("n_up") + F.col("n_down")) / F.col("n")))
+
+
+CURRENCY_JUMPS_SQL = "WITH " + CLEAN_PRICES_CTE + """,
+series_year AS (SELECT country_code, crop_code, year, max(producer_price) AS price FROM clean_prices GROUP BY ALL),
+paired AS (
+  SELECT a.country_code, a.year, a.price / nullif(b.price, 0) AS r FROM series_year a
+  JOIN series_year b ON a.country_code = b.country_code AND a.crop_code = b.crop_code AND a.year = b.year + 1),
+counts AS (
+  SELECT country_code, year, count(*) AS n, count(*) FILTER (WHERE r >= 100) AS n_up,
+         count(*) FILTER (WHERE r <= 0.01) AS n_down FROM paired WHERE r IS NOT NULL GROUP BY ALL)
+SELECT *, (n_up + n_down) / n AS share FROM counts WHERE n_up + n_down > 0"""

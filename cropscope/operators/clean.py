@@ -110,12 +110,16 @@ def expand_reasons(classified: DataFrame) -> DataFrame:
 
 
 def reason_counts(classified: DataFrame) -> DataFrame:
-    """(reason, rows): raw rows per reason, without expanding the copies."""
-    main = classified.select("reason", F.when(F.col("reason") == "other_element", F.col("copies"))
-                             .otherwise(F.lit(1)).alias("n"))
-    repeats = (classified.where(F.col("reason") != "other_element")
-               .select(F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("n")))
-    return (main.unionByName(repeats).groupBy("reason")
+    """(reason, rows): raw rows per reason, without expanding the copies.
+
+    Each distinct row adds its own reason once (all copies for other_element)
+    and ``copies - 1`` to 'repeat', in one pass over the classified rows.
+    """
+    other = F.col("reason") == "other_element"
+    contributions = F.array(
+        F.struct(F.col("reason").alias("reason"), F.when(other, F.col("copies")).otherwise(F.lit(1)).alias("n")),
+        F.struct(F.lit("repeat").alias("reason"), F.when(other, F.lit(0)).otherwise(F.col("copies") - 1).alias("n")))
+    return (classified.select(F.inline(contributions)).groupBy("reason")
             .agg(F.sum("n").cast("bigint").alias("rows")).where(F.col("rows") > 0))
 
 
@@ -213,8 +217,8 @@ SELECT country_code, crop_code, count(*) AS n,
        list({'year': year, 'producer_price': producer_price} ORDER BY year, producer_price) AS prices
 FROM clean_prices GROUP BY country_code, crop_code"""
 
-QUARANTINE_REASON_COUNTS_SQL = r"""
-WITH numbered AS (
+PRODUCTION_REASONS_CTE = r"""
+numbered AS (
   SELECT *, row_number() OVER (PARTITION BY area_code, area, item_code, item, element_code, element, year_code,
                                            year, unit, value, flag, loaded_at) AS copy_no,
          max(loaded_at) OVER (PARTITION BY area_code, item_code, element_code, year) AS latest,
@@ -225,12 +229,17 @@ good AS (
   WHERE element_code IN (5312, 5419, 5510) AND loaded_at = latest AND v IS NOT NULL
   GROUP BY ALL),
 labelled AS (
-  SELECT CASE WHEN element_code NOT IN (5312, 5419, 5510) THEN 'other_element'
+  SELECT area_code, area, item_code, item, element_code, element, year_code, year, unit, value, flag, loaded_at,
+         CASE WHEN element_code NOT IN (5312, 5419, 5510) THEN 'other_element'
               WHEN copy_no > 1 THEN 'repeat'
               WHEN loaded_at < latest THEN 'superseded'
               WHEN v IS NULL THEN 'bad_value'
               WHEN coalesce(n_good, 0) < 3 THEN 'incomplete'
               ELSE 'kept' END AS reason
   FROM numbered LEFT JOIN good USING (area_code, item_code, year))
-SELECT reason, count(*) AS rows FROM labelled GROUP BY reason
 """
+
+QUARANTINE_REASON_COUNTS_SQL = "WITH " + PRODUCTION_REASONS_CTE + \
+    " SELECT reason, count(*) AS rows FROM labelled GROUP BY reason"
+
+PRODUCTION_REJECTS_SQL = "WITH " + PRODUCTION_REASONS_CTE + " SELECT * FROM labelled WHERE reason <> 'kept'"

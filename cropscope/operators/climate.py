@@ -87,3 +87,8 @@ SELECT coalesce(p.iso3, t.iso3) AS iso3, coalesce(p.year, t.year) AS year, p.val
 FROM (SELECT * FROM clean_climate WHERE measure = 'precipitation') p
 FULL OUTER JOIN (SELECT * FROM clean_climate WHERE measure = 'temperature') t
   ON p.iso3 = t.iso3 AND p.year = t.year"""
+
+CLIMATE_QUARANTINE_SQL = "WITH " + CLEAN_CLIMATE_CTE + """
+SELECT p.measure, p.iso3, p.path, p.line_no, l.line FROM climate_parsed p
+JOIN climate_lines l ON l.path = p.path AND l.line_no = p.line_no
+WHERE p.year IS NULL OR p.value IS NULL"""

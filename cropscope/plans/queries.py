@@ -8,6 +8,7 @@ read return a lazy DataFrame; the stage jobs write tables first (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cropscope.operators import change, clean, climate, panel, profile, rank, regression, stats
 from cropscope.plans import jobs, views
@@ -406,3 +407,21 @@ def ingest_area_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = catalog.ingest_area_catalog(read_raw(spark, data_dir, "catalog_pages"))
     sinks.write_json_by_key(areas, "id", f"{store.root}/area_catalog/{store.run_id}")
     return areas
+
+
+# Quality checks -------------------------------------------------------------
+
+def climate_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Climate data lines that do not parse, with their file and line number."""
+    return climate.climate_quarantine(Study(spark, data_dir).raw.climate_lines)
+
+
+def production_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw production row that does not reach the cleaned table, with its reason."""
+    classified = clean.classify_production_rows(Study(spark, data_dir).raw.crop_elements)
+    return clean.expand_reasons(classified).where(F.col("reason") != "kept")
+
+
+def price_currency_jumps(spark: SparkSession, data_dir: str, factor: float = 100.0) -> DataFrame:
+    """Area-years whose local prices jump or collapse by ``factor`` or more, with the share of crops."""
+    return change.currency_jumps(Study(spark, data_dir).prices, factor)

@@ -31,7 +31,12 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
     out = frame.copy()
     for column in out.columns:
         series = out[column]
-        if series.dtype == object:
+        if isinstance(series.dtype, pd.DatetimeTZDtype):
+            out[column] = series.dt.tz_convert("UTC").dt.tz_localize(None)
+            series = out[column]
+        if pd.api.types.is_datetime64_any_dtype(series):
+            out[column] = series.astype("datetime64[us]").astype(str)
+        elif series.dtype == object:
             out[column] = series.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v))
                                      else (repr(v) if isinstance(v, (list, dict, tuple, np.ndarray)) else v))
         elif pd.api.types.is_bool_dtype(series):

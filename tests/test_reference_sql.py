@@ -76,6 +76,9 @@ PAIRS = {
     "view_yield_heatmap": (q.view_yield_heatmap, views.VIEW_SQL["view_yield_heatmap"]),
     "view_weather_yield": (q.view_weather_yield, views.VIEW_SQL["view_weather_yield"]),
     "view_price_change": (q.view_price_change, views.VIEW_SQL["view_price_change"]),
+    "climate_quarantine_lines": (q.climate_quarantine_lines, climate.CLIMATE_QUARANTINE_SQL),
+    "production_rejects": (q.production_rejects, clean.PRODUCTION_REJECTS_SQL),
+    "price_currency_jumps": (q.price_currency_jumps, change.CURRENCY_JUMPS_SQL),
 }
 
 
