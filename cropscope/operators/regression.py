@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from cropscope.functions.numeric import pearson, ratio
 from cropscope.operators.change import CHANGES_CTE
+from cropscope.session import shared_dir
 
 SERIES = ("country", "crop")
 
@@ -198,6 +199,7 @@ def gradient_descent(rows: DataFrame, y: str, features: tuple[str, ...], step: f
     driver receives ``iterations`` rows whatever the number of series.
     """
     k = len(features) + 1
+    shared_dir(rows.sparkSession)
     sums = design_sums(rows, y, features).checkpoint()
     n_total = float(sums.agg(F.sum("n")).first()[0] or 0)
     if n_total == 0:

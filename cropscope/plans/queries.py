@@ -14,7 +14,6 @@ from cropscope.operators import change, clean, climate, panel, profile, rank, re
 from cropscope.plans import jobs, views
 from cropscope.plans.store import TableStore
 from cropscope.plans.study import Study
-from cropscope.session import shared_dir
 from cropscope.sources import catalog, sinks
 from cropscope.sources.raw import RawInputs, read_raw
 
@@ -218,7 +217,6 @@ def price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_regression_gd(spark: SparkSession, data_dir: str) -> DataFrame:
-    shared_dir(spark)
     return regression.price_regression_gd(Study(spark, data_dir).changes_clean)
 
 
@@ -227,7 +225,6 @@ def yield_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yield_regression_gd(spark: SparkSession, data_dir: str) -> DataFrame:
-    shared_dir(spark)
     return regression.yield_regression_gd(Study(spark, data_dir).panel)
 
 
