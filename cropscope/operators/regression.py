@@ -182,21 +182,24 @@ def _weights_at(k: int, n_total: float, step: float, stop: int):
     return run
 
 
-def stopping_step(norms: list[tuple[int, float, float]], tol: float, iterations: int) -> int:
-    """First step t >= 2 with sqrt(sum |dw|^2) < tol * max(sqrt(sum |w|^2), 1); else the last step."""
+def stopping_step(norms: list[tuple[int, float, float]], tol: float) -> int | None:
+    """First step t >= 2 with sqrt(sum |dw|^2) < tol * max(sqrt(sum |w|^2), 1), or None."""
     for t, d2, w2 in norms:
         if t >= 2 and math.sqrt(d2) < tol * max(math.sqrt(w2), 1.0):
             return t
-    return iterations
+    return None
 
 
 def gradient_descent(rows: DataFrame, y: str, features: tuple[str, ...], step: float,
-                     iterations: int, tol: float = 0.001) -> DataFrame:
+                     iterations: int, tol: float = 0.001, first_horizon: int = 512) -> DataFrame:
     """Joint full-batch descent from zero: (country, crop, w0..wk) with wk the intercept.
 
-    The per-series sums are checkpointed once (they feed three passes). The
-    per-step norm sums are combined per partition and then per step, so the
-    driver receives ``iterations`` rows whatever the number of series.
+    The per-series sums are checkpointed once (they feed several passes).
+    The stopping step is searched over growing horizons (512 steps, then
+    four times as many, up to ``iterations``), so a descent that settles
+    early costs a few hundred steps, not all of them. Per-step norm sums are
+    combined per partition and then per step: the driver receives one row
+    per step of the horizon whatever the number of series.
     """
     k = len(features) + 1
     shared_dir(rows.sparkSession)
@@ -206,10 +209,16 @@ def gradient_descent(rows: DataFrame, y: str, features: tuple[str, ...], step: f
         schema = T.StructType([T.StructField("country", T.StringType()), T.StructField("crop", T.StringType())]
                               + [T.StructField(f"w{i}", T.DoubleType()) for i in range(k)])
         return rows.sparkSession.createDataFrame([], schema)
-    norm_schema = "step int, d2 double, w2 double"
-    norms = (sums.select("a", "b").mapInPandas(_step_norms(k, n_total, step, iterations), norm_schema)
-             .groupBy("step").agg(F.sum("d2").alias("d2"), F.sum("w2").alias("w2")).orderBy("step").collect())
-    stop = stopping_step([(r["step"], r["d2"], r["w2"]) for r in norms], tol, iterations)
+    horizon = min(iterations, first_horizon)
+    while True:
+        norms = (sums.select("a", "b").mapInPandas(_step_norms(k, n_total, step, horizon),
+                                                   "step int, d2 double, w2 double")
+                 .groupBy("step").agg(F.sum("d2").alias("d2"), F.sum("w2").alias("w2")).orderBy("step").collect())
+        stop = stopping_step([(r["step"], r["d2"], r["w2"]) for r in norms], tol)
+        if stop is not None or horizon == iterations:
+            break
+        horizon = min(iterations, horizon * 4)
+    stop = stop or iterations
     weight_schema = "country string, crop string, " + ", ".join(f"w{i} double" for i in range(k))
     return sums.select(*SERIES, "a", "b").mapInPandas(_weights_at(k, n_total, step, stop), weight_schema)
 
