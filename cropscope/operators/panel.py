@@ -181,3 +181,13 @@ UNION ALL SELECT 'series', count(*) FROM (SELECT DISTINCT country, crop FROM pan
 UNION ALL SELECT 'countries', count(DISTINCT country) FROM panel
 UNION ALL SELECT 'crops', count(DISTINCT crop) FROM panel"""
 
+
+
+def attach_series_ids(facts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Tag each observation with its series' dense id (left join: unknown series get NULL)."""
+    return facts.join(ids.select(*SERIES_KEY, "series_id"), list(SERIES_KEY), "left")
+
+
+def has_rows(df: DataFrame) -> DataFrame:
+    """One row with ``exists``: whether ``df`` has any row, reading at most one."""
+    return df.limit(1).agg((F.count(F.lit(1)) > 0).alias("exists"))

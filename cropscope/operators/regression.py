@@ -401,3 +401,19 @@ FROM (SELECT DISTINCT country, crop FROM panel) s
 LEFT JOIN price_model p USING (country, crop)
 LEFT JOIN price_mse e USING (country, crop)
 LEFT JOIN yield_model y USING (country, crop)"""
+
+
+def block_sparse_features(tagged: DataFrame, label: str, features: tuple[str, ...], n_series: int) -> DataFrame:
+    """One sparse design row per observation of a joint model over all series.
+
+    Feature j of series g sits at index ``g + j * n_series``; the last
+    feature is the constant 1, so every series has its own intercept.
+    ``tagged`` carries ``series_id`` (see ``panel.attach_series_ids``).
+    Returns (label, size, indices, values). The per-series fits above never
+    need this matrix; it is the input format of sparse linear learners.
+    """
+    g = F.col("series_id")
+    values = [F.col(c).cast("double") for c in features] + [F.lit(1.0)]
+    indices = [(g + F.lit(j * n_series)).cast("int") for j in range(len(values))]
+    return tagged.select(F.col(label).alias("label"), F.lit(len(values) * n_series).alias("size"),
+                         F.array(*indices).alias("indices"), F.array(*values).alias("values"))

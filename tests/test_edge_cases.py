@@ -260,3 +260,15 @@ def test_mse_summary_scopes(spark):
     model = spark.createDataFrame([("A", "a", 1.0), ("A", "b", 1e12)], "country string, crop string, mse double")
     rows = {r["scope"]: r for r in regression.mse_summary(model, 1e11).collect()}
     assert (rows["all"]["n"], rows["below_cap"]["n"], rows["below_cap"]["max_mse"]) == (2, 1, 1.0)
+
+
+def test_block_sparse_rows_and_existence(spark):
+    rows = [("A", "a", 2000, 1.0, 7.0, 1.0, None, 3.0, 4.0), ("B", "b", 2000, 1.0, 8.0, 1.0, None, 5.0, 6.0)]
+    p = _panel(spark, rows)
+    tagged = panel.attach_series_ids(p, panel.series_ids(p))
+    design = {r["label"]: r for r in regression.block_sparse_features(
+        tagged, "yield", ("precipitation", "temperature"), 2).collect()}
+    assert design[8.0]["size"] == 6 and design[8.0]["indices"] == [1, 3, 5]
+    assert design[8.0]["values"] == [5.0, 6.0, 1.0]
+    assert panel.has_rows(p).first()["exists"] is True
+    assert panel.has_rows(p.where("year < 0")).first()["exists"] is False
