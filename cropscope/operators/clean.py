@@ -100,6 +100,27 @@ def classify_production_rows(crop_elements: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", reason).drop("is_latest", "usable")
 
 
+def production_from_classified(classified: DataFrame) -> DataFrame:
+    """The cleaned production table from ``classify_production_rows``: its kept rows, one per element.
+
+    The classified rows are already partitioned and sorted by (area_code,
+    item_code, year), so this aggregation needs no further shuffle.
+    """
+    kept = classified.where(F.col("reason") == "kept")
+    code = F.col("element_code")
+    value = parse_double(F.col("value"))
+    per_key = kept.groupBy(*ELEMENT_KEY).agg(
+        F.max(F.when(code == schemas.AREA_HARVESTED, value)).alias("area_harvested"),
+        F.max(F.when(code == schemas.YIELD, value)).alias("yield"),
+        F.max(F.when(code == schemas.PRODUCTION, value)).alias("production"),
+        F.max(F.when(code == schemas.PRODUCTION, F.col("area"))).alias("_area"),
+        F.max(F.when(code == schemas.PRODUCTION, F.col("item"))).alias("_item"))
+    return per_key.select(
+        F.col("area_code").alias("country_code"), production_name(F.col("_area")).alias("country"),
+        F.col("item_code").alias("crop_code"), production_name(F.col("_item")).alias("crop"),
+        "year", "area_harvested", "yield", "production")
+
+
 def expand_reasons(classified: DataFrame) -> DataFrame:
     """One row per raw row: the copies of a distinct row become 'repeat' rows."""
     copy_no = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy_no")

@@ -8,6 +8,7 @@ publishes a complete new version (see ``TableStore``). Each job returns
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,11 +31,19 @@ def _counts(spark: SparkSession, written: dict[str, int]) -> DataFrame:
 # Cleaning stages ----------------------------------------------------------
 
 def clean_production_job(store: TableStore, raw: RawInputs) -> dict[str, int]:
-    """Write ``production`` and ``production_quarantine`` (rejected raw rows with their reason)."""
-    written = {"production": store.write("production", clean.clean_production(raw.crop_elements))}
-    rejected = clean.expand_reasons(clean.classify_production_rows(raw.crop_elements)) \
-        .where(F.col("reason") != "kept")
-    written["production_quarantine"] = store.write("production_quarantine", rejected)
+    """Write ``production`` and ``production_quarantine`` (rejected raw rows with their reason).
+
+    Both come from one classification of the raw rows (one shuffle), kept
+    in memory and on disk while the two tables are written; a lost block
+    is recomputed from the raw scan.
+    """
+    classified = clean.classify_production_rows(raw.crop_elements).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        written = {"production": store.write("production", clean.production_from_classified(classified))}
+        rejected = clean.expand_reasons(classified).where(F.col("reason") != "kept")
+        written["production_quarantine"] = store.write("production_quarantine", rejected)
+    finally:
+        classified.unpersist()
     return written
 
 
