@@ -78,12 +78,15 @@ def classify_production_rows(crop_elements: DataFrame) -> DataFrame:
     ``copies`` equal rows, ``copies - 1`` are 'repeat' and one carries
     ``reason``; other_element applies to all copies (see ``expand_reasons``).
 
-    All work is partitioned by (area_code, item_code, year): one shuffle
-    feeds the copy count and both windows.
+    Copies are counted first, with a map-side partial aggregate, so even a
+    copy group holding a large share of all rows reaches the shuffle as one
+    partial count per task. The distinct rows are then partitioned by
+    (area_code, item_code, year), which feeds both windows without another
+    exchange.
     """
     raw_columns = crop_elements.columns
-    distinct = (crop_elements.repartition(*ELEMENT_KEY)
-                .groupBy(*raw_columns).agg(F.count(F.lit(1)).alias("copies")))
+    distinct = (crop_elements.groupBy(*raw_columns).agg(F.count(F.lit(1)).alias("copies"))
+                .repartition(*ELEMENT_KEY))
     counted = F.col("element_code").isin(*schemas.PRODUCTION_ELEMENTS)
     element_window = Window.partitionBy(*ELEMENT_KEY, "element_code")
     key_window = Window.partitionBy(*ELEMENT_KEY)
@@ -121,13 +124,26 @@ def production_from_classified(classified: DataFrame) -> DataFrame:
         "year", "area_harvested", "yield", "production")
 
 
-def expand_reasons(classified: DataFrame) -> DataFrame:
-    """One row per raw row: the copies of a distinct row become 'repeat' rows."""
-    copy_no = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy_no")
-    rows = classified.select("*", copy_no)
+def expand_reasons(classified: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """One row per raw row: the copies of a distinct row become 'repeat' rows.
+
+    A distinct row with more than ``chunk`` copies is first cut into chunks
+    that are spread over tasks, so no single task writes a huge copy group.
+    """
+    small = classified.where(F.col("copies") <= chunk).withColumn("_first", F.lit(1))
+    large = classified.where(F.col("copies") > chunk)
+    n_chunks = F.ceil(F.col("copies") / F.lit(chunk)).cast("int")
+    chunked = (large.select("*", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk"))
+               .repartition(F.xxhash64(*classified.columns, "_chunk"))
+               .withColumns({"_first": F.col("_chunk") * F.lit(chunk) + 1,
+                             "copies": F.least(F.lit(chunk), F.col("copies") - F.col("_chunk") * F.lit(chunk))})
+               .drop("_chunk"))
+    parts = small.unionByName(chunked)
+    copy_no = F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("copies").cast("int") - 1))
+    rows = parts.select("*", copy_no.alias("copy_no"))
     reason = F.when((F.col("copy_no") > 1) & (F.col("reason") != "other_element"), "repeat") \
         .otherwise(F.col("reason"))
-    return rows.withColumn("reason", reason).drop("copies", "copy_no")
+    return rows.withColumn("reason", reason).drop("copies", "copy_no", "_first")
 
 
 def reason_counts(classified: DataFrame) -> DataFrame:
@@ -184,10 +200,20 @@ def prices_dense_wide(prices: DataFrame, years=schemas.PRICE_GRID_YEARS, missing
 
 
 def collect_price_series(prices: DataFrame) -> DataFrame:
-    """Each (country_code, crop_code) series as one list of (year, price), by year then price."""
-    entry = F.struct(F.col("year"), F.col("producer_price"))
-    return (prices.groupBy("country_code", "crop_code")
-            .agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(entry)).alias("prices")))
+    """Each (country_code, crop_code) series as one list of (year, price), by year then price.
+
+    Repeated (year, price) entries are counted map-side first and only
+    expanded back into the list at the end, so repeats do not travel
+    through the shuffle one by one.
+    """
+    counted = prices.groupBy("country_code", "crop_code", "year", "producer_price").agg(
+        F.count(F.lit(1)).alias("_n"))
+    entries = F.sort_array(F.collect_list(F.struct("year", "producer_price", "_n")))
+    per_series = counted.groupBy("country_code", "crop_code").agg(F.sum("_n").alias("n"), entries.alias("_e"))
+    expanded = F.flatten(F.transform("_e", lambda e: F.array_repeat(
+        F.struct(e["year"].alias("year"), e["producer_price"].alias("producer_price")), e["_n"].cast("int"))))
+    return per_series.select("country_code", "crop_code", F.col("n").cast("bigint").alias("n"),
+                             expanded.alias("prices"))
 
 
 # Reference SQL (DuckDB) for tests. Views carry the raw table names.

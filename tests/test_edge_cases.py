@@ -272,3 +272,10 @@ def test_block_sparse_rows_and_existence(spark):
     assert design[8.0]["values"] == [5.0, 6.0, 1.0]
     assert panel.has_rows(p).first()["exists"] is True
     assert panel.has_rows(p.where("year < 0")).first()["exists"] is False
+
+
+def test_large_copy_groups_expand_in_chunks(spark):
+    rows = [element(1, 10, 5312, 2000, "1", ts(2001))] * 7 + [element(1, 10, 5525, 2000, "1", ts(2001))] * 3
+    classified = clean.classify_production_rows(elements_df(spark, rows))
+    expanded = clean.expand_reasons(classified, chunk=2).groupBy("reason").count().collect()
+    assert {r["reason"]: r["count"] for r in expanded} == {"incomplete": 1, "repeat": 6, "other_element": 3}
