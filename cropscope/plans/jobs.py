@@ -21,6 +21,10 @@ RESULT_TABLES = ("panel", "countries", "crops", "changes", "changes_clean", "top
                  "top_production", "top10_production", "total_yield", "total_production", "yield_correlation",
                  "yield_heatmap", "weather", "price_model", "yield_model")
 
+# Saved panel and change tables are bucketed by series: the models, scores and
+# views that read them group and join on (country, crop).
+SERIES = ("country", "crop")
+
 _COUNTS = T.StructType([T.StructField("table", T.StringType()), T.StructField("rows", T.LongType())])
 
 
@@ -73,7 +77,7 @@ def saved_climate(store: TableStore) -> DataFrame:
 def panel_job(store: TableStore, area_codes: DataFrame) -> dict[str, int]:
     """Join the saved cleaned inputs into ``panel``; write ``countries`` and ``crops`` from it."""
     built = panel.build_panel(store.read("production"), store.read("prices"), area_codes, saved_climate(store))
-    written = {"panel": store.write("panel", built)}
+    written = {"panel": store.write("panel", built, bucket_by=SERIES)}
     saved = store.read("panel")
     written["countries"] = store.write("countries", panel.distinct_countries(saved))
     written["crops"] = store.write("crops", panel.distinct_crops(saved))
@@ -83,10 +87,11 @@ def panel_job(store: TableStore, area_codes: DataFrame) -> dict[str, int]:
 def price_change_job(store: TableStore) -> dict[str, int]:
     """From the saved panel: ``changes`` and ``changes_clean`` (abnormal country-years removed)."""
     changes = change.yoy_change(store.read("panel"))
-    written = {"changes": store.write("changes", changes)}
+    written = {"changes": store.write("changes", changes, bucket_by=SERIES)}
     saved = store.read("changes")
     normal = change.normal_periods(change.abnormal_period_counts(change.flag_extreme_changes(saved)))
-    written["changes_clean"] = store.write("changes_clean", change.drop_abnormal_periods(saved, normal))
+    written["changes_clean"] = store.write("changes_clean", change.drop_abnormal_periods(saved, normal),
+                                           bucket_by=SERIES)
     return written
 
 

@@ -37,9 +37,24 @@ class TableStore:
         self._writes += 1
         return f"{self.root}/{name}/{self.run_id}-{self._writes:04d}"
 
-    def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
-        """Write ``df`` as a new version of table ``name``, publish it, return its row count."""
+    def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (),
+              bucket_by: tuple[str, ...] = (), buckets: int | None = None) -> int:
+        """Write ``df`` as a new version of table ``name``, publish it, return its row count.
+
+        ``bucket_by`` hash-buckets (and sorts) the files by those columns, so
+        later aggregations and joins on them read co-partitioned data without
+        a shuffle. The bucketed version is written under a staging name and
+        renamed into place once complete.
+        """
         location = self.path(name)
+        if bucket_by:
+            count = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            staging = f"{name}__{self.run_id.replace('-', '_')}_{self._writes}"
+            (df.write.mode("errorifexists").bucketBy(count, *bucket_by).sortBy(*bucket_by)
+             .option("path", location).saveAsTable(self.qualified(staging)))
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(name)}")
+            return self.read(name).count()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
