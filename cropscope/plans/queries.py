@@ -308,10 +308,6 @@ def climate_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.climate_year_gaps(Study(spark, data_dir).climate)
 
 
-def ingest_area_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.ingest_area_catalog(read_raw(spark, data_dir, "catalog_pages"))
-
-
 # Stage jobs -----------------------------------------------------------------
 # Each wrapper runs the stages the job reads from, then the job itself, into a
 # store in the session's shared folder.
