@@ -35,17 +35,19 @@ def _counts(spark: SparkSession, written: dict[str, int]) -> DataFrame:
 # Cleaning stages ----------------------------------------------------------
 
 def clean_production_job(store: TableStore, raw: RawInputs) -> dict[str, int]:
-    """Write ``production`` and ``production_quarantine`` (rejected raw rows with their reason).
+    """Write ``production``, ``production_quarantine`` (rejected raw rows with their reason)
+    and ``production_reasons`` (raw rows per reason).
 
-    Both come from one classification of the raw rows (one shuffle), kept
-    in memory and on disk while the two tables are written; a lost block
-    is recomputed from the raw scan.
+    All three come from one classification of the raw rows, kept in memory
+    and on disk while they are written; a lost block is recomputed from the
+    raw scan.
     """
     classified = clean.classify_production_rows(raw.crop_elements).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         written = {"production": store.write("production", clean.production_from_classified(classified))}
         rejected = clean.expand_reasons(classified).where(F.col("reason") != "kept")
         written["production_quarantine"] = store.write("production_quarantine", rejected)
+        written["production_reasons"] = store.write("production_reasons", clean.reason_counts(classified))
     finally:
         classified.unpersist()
     return written

@@ -333,9 +333,8 @@ def clean_production_saved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_production_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark)
-    raw = RawInputs.load(spark, data_dir)
-    jobs.clean_production_job(store, raw)
-    return clean.reason_counts(clean.classify_production_rows(raw.crop_elements))
+    jobs.clean_production_job(store, RawInputs.load(spark, data_dir))
+    return store.read("production_reasons")
 
 
 def clean_prices_saved(spark: SparkSession, data_dir: str) -> DataFrame:
