@@ -99,3 +99,28 @@ def test_countries_per_crop_within_five_percent(spark, data):
     assert set(out.index) == set(exact.index)
     for crop, n in exact.items():
         assert abs(out[crop] - n) <= round(0.05 * n)
+
+
+def test_elastic_net_agrees_with_spark_ml(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    from cropscope.operators import regression
+
+    # A made-up series: yield rising with rain and falling with heat, plus noise.
+    rng = np.random.default_rng(7)
+    p = rng.uniform(0, 300, 40)
+    t = rng.uniform(-5, 30, 40) + 0.02 * p
+    y = 50 + 3.0 * p - 20 * t + rng.normal(0, 400, 40)
+    rows = spark.createDataFrame(
+        [("A", "c", 2000 + i, 1.0, float(y[i]), 1.0, None, float(p[i]), float(t[i])) for i in range(40)],
+        "country string, crop string, year int, area_harvested double, yield double, production double, "
+        "producer_price double, precipitation double, temperature double")
+    mine = regression.elastic_net_regression(rows).first()
+    features = VectorAssembler(inputCols=["precipitation", "temperature"], outputCol="f").transform(rows)
+    model = LinearRegression(featuresCol="f", labelCol="yield", regParam=0.3, elasticNetParam=0.8, maxIter=10000,
+                             tol=1e-12, standardization=True).fit(features)
+    # The closed form standardises with population deviations, Spark ML with sample ones.
+    assert mine["coefficient1"] == pytest.approx(model.coefficients[0], rel=1e-3)
+    assert mine["coefficient2"] == pytest.approx(model.coefficients[1], rel=1e-3)
+    assert mine["intercept"] == pytest.approx(model.intercept, rel=1e-3)
