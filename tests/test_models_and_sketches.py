@@ -124,3 +124,37 @@ def test_elastic_net_agrees_with_spark_ml(spark):
     assert mine["coefficient1"] == pytest.approx(model.coefficients[0], rel=1e-3)
     assert mine["coefficient2"] == pytest.approx(model.coefficients[1], rel=1e-3)
     assert mine["intercept"] == pytest.approx(model.intercept, rel=1e-3)
+
+
+def test_joint_descent_matches_mllib_on_the_sparse_design(spark):
+    import warnings
+
+    from pyspark.mllib.linalg import SparseVector
+    from pyspark.mllib.regression import LabeledPoint, LinearRegressionWithSGD
+
+    from cropscope.operators import panel as panel_ops
+    from cropscope.operators import regression
+
+    # Made-up change rates of three series: price rate about 2 x production rate + series offset.
+    rng = np.random.default_rng(3)
+    rows = []
+    for g, (country, crop) in enumerate([("A", "x"), ("A", "y"), ("B", "x")]):
+        for i in range(12):
+            x = float(rng.normal(0, 1))
+            rows.append((country, crop, 2000 + i, 1.0, x, 1.0, float(2 * x + g + rng.normal(0, 0.1))))
+    changes = spark.createDataFrame(
+        rows, "country string, crop string, year int, production double, production_change_rate double, "
+              "producer_price double, producer_price_change_rate double")
+    mine = {(r["country"], r["crop"]): (r["coefficient"], r["intercept"])
+            for r in regression.price_regression_gd(changes, step=1.0, iterations=100).collect()}
+
+    ids = panel_ops.series_ids(changes)
+    design = regression.block_sparse_features(panel_ops.attach_series_ids(changes, ids), "producer_price_change_rate",
+                                              ("production_change_rate",), 3)
+    points = design.rdd.map(lambda r: LabeledPoint(r["label"], SparseVector(r["size"], r["indices"], r["values"])))
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore", FutureWarning)
+        weights = LinearRegressionWithSGD.train(points, iterations=100, step=1.0, intercept=False).weights.toArray()
+    for r in ids.collect():
+        g = r["series_id"]
+        assert mine[(r["country"], r["crop"])] == pytest.approx((weights[g], weights[g + 3]), rel=1e-12, abs=1e-14)
