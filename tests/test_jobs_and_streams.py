@@ -60,12 +60,12 @@ def test_panel_merge_equals_full_build(spark, data_dir):
     later = F.col("loaded_at") > F.lit(dt.datetime(1990, 1, 1, tzinfo=dt.timezone.utc))
     clim = climate.clean_climate(raw.climate_lines)
     store = TableStore(spark, root=tempfile.mkdtemp(prefix="store-"), database="merge_test")
-    upsert.initial_build(store, raw.crop_elements.where(~later), raw.price_current.where(F.col("item_code") % 2 == 0),
-                         raw.price_archive, raw.area_codes, clim)
+    early_archive = F.col("year") < 1980
+    upsert.initial_build(store, raw.crop_elements.where(~later), spark.createDataFrame([], schemas.PRICE_CURRENT),
+                         raw.price_archive.where(early_archive), raw.area_codes, clim)
     for _ in range(2):
-        upsert.merge_into_panel(store, raw.crop_elements.where(later),
-                                raw.price_current.where(F.col("item_code") % 2 == 1),
-                                raw.price_archive.limit(0), raw.area_codes, clim, batch="rest")
+        upsert.merge_into_panel(store, raw.crop_elements.where(later), raw.price_current,
+                                raw.price_archive.where(~early_archive), raw.area_codes, clim, batch="rest")
     con = oracle.duck(data_dir)
     from cropscope.operators.panel import PANEL_SQL
     oracle.assert_same_rows(_rows(store.read("panel")), con.execute(PANEL_SQL).df())
