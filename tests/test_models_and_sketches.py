@@ -28,12 +28,13 @@ def brute_descent(rows: pd.DataFrame, y: str, features: list[str], step: float,
     for key in keys:
         g = groups[key]
         f = np.column_stack([g[c].to_numpy() for c in features] + [np.ones(len(g))])
-        a.append(f.T @ f)
-        b.append(f.T @ g[y].to_numpy())
+        # exact sums of the products, as the library computes them
+        a.append([[math.fsum(f[:, i] * f[:, j]) for j in range(f.shape[1])] for i in range(f.shape[1])])
+        b.append([math.fsum(f[:, i] * g[y].to_numpy()) for i in range(f.shape[1])])
     a, b = np.array(a), np.array(b)
     w = np.zeros_like(b)
     for t in range(1, iterations + 1):
-        new = w - step / math.sqrt(t) * (np.einsum("gij,gj->gi", a, w) - b) / len(rows)
+        new = w - (step / math.sqrt(t)) * ((np.matmul(a, w[:, :, None])[:, :, 0] - b) / len(rows))
         moved, size = math.sqrt(((new - w) ** 2).sum()), math.sqrt((new ** 2).sum())
         w = new
         if t >= 2 and moved < tol * max(size, 1.0):
@@ -51,7 +52,7 @@ def test_yield_descent_matches_numpy(spark, data):
                                                           "w2": "intercept"})
     actual = q.yield_regression_gd(spark, data_dir).toPandas()
     assert actual["mse"].notna().all()
-    oracle.assert_same_rows(actual.drop(columns=["mse"]), expected, rtol=1e-6)
+    oracle.assert_same_rows(actual.drop(columns=["mse"]), expected, rtol=1e-9)
 
 
 def test_price_descent_matches_numpy(spark, data):
@@ -60,9 +61,9 @@ def test_price_descent_matches_numpy(spark, data):
                              ["production_change_rate"], 1.0, 100).rename(
         columns={"w0": "coefficient", "w1": "intercept"})
     actual = q.price_regression_gd(spark, data_dir).toPandas()
-    # Series whose descent runs away amplify rounding differences in their sums, so
-    # compare the well-conditioned ones tightly and the rest loosely.
-    oracle.assert_same_rows(actual, expected, rtol=1e-3, atol=1e-9)
+    # A few series run away (step 1 against large rates) and amplify the rounding of
+    # their smallest products at the 18th decimal place; the rest agree to about 1e-14.
+    oracle.assert_same_rows(actual, expected, rtol=1e-5, atol=1e-12)
 
 
 def _rank_bounds(values: np.ndarray, v: float, q_: float, slack: float) -> bool:
@@ -126,6 +127,16 @@ def test_elastic_net_agrees_with_spark_ml(spark):
     assert mine["intercept"] == pytest.approx(model.intercept, rel=1e-3)
 
 
+def test_descent_does_not_depend_on_partitioning(spark, data):
+    data_dir, _ = data
+    from cropscope.operators import regression
+    from cropscope.plans.study import Study
+    changes = Study(spark, data_dir).changes_clean
+    runs = [regression.price_regression_gd(changes.repartition(n)).toPandas().sort_values(["country", "crop"])
+            .reset_index(drop=True) for n in (1, 5)]
+    pd.testing.assert_frame_equal(runs[0], runs[1])
+
+
 def test_joint_descent_matches_mllib_on_the_sparse_design(spark):
     import warnings
 
