@@ -165,3 +165,40 @@ YIELD_HEATMAP_SQL = "WITH " + YIELD_HEATMAP_CTE + " SELECT * FROM yield_heatmap"
 
 APPROX_COUNTRIES_PER_CROP_EXACT_SQL = "WITH " + PANEL_CTE + """
 SELECT crop, count(DISTINCT country) AS countries FROM panel GROUP BY crop"""
+
+
+def yield_trend(panel: DataFrame) -> DataFrame:
+    """Per series: the least-squares slope of yield on year, its intercept at year 0, and n.
+
+    A steady productivity trend shows up here, separate from the weather
+    effects of the yield model. A series with one year gets slope 0.
+    """
+    sums = panel.groupBy("country", "crop").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxy(F.col("yield"), F.col("year")).alias("_sxy"),
+        F.regr_sxx(F.col("yield"), F.col("year")).alias("_sxx"),
+        F.avg("year").alias("_my"), F.avg("yield").alias("_mv"))
+    slope = F.when(F.col("_sxx") > 0, ratio(F.col("_sxy"), F.col("_sxx"))).otherwise(F.lit(0.0))
+    return sums.withColumn("slope", slope).select(
+        "country", "crop", "n", "slope", (F.col("_mv") - F.col("slope") * F.col("_my")).alias("intercept"))
+
+
+def panel_coverage_by_year(panel: DataFrame) -> DataFrame:
+    """Per year: panel rows, countries, crops and the share of rows that carry a price."""
+    return panel.groupBy("year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("country").alias("countries"),
+        F.countDistinct("crop").alias("crops"),
+        (F.count("producer_price") / F.count(F.lit(1))).alias("priced_share"))
+
+
+YIELD_TREND_SQL = "WITH " + PANEL_CTE + """
+SELECT country, crop, n, slope, mv - slope * my AS intercept FROM (
+  SELECT country, crop, count(*) AS n, avg(year) AS my, avg(yield) AS mv,
+         CASE WHEN regr_sxx(yield, year) > 0 THEN regr_sxy(yield, year) / regr_sxx(yield, year) ELSE 0.0 END AS slope
+  FROM panel GROUP BY ALL)"""
+
+PANEL_COVERAGE_BY_YEAR_SQL = "WITH " + PANEL_CTE + """
+SELECT year, count(*) AS rows, count(DISTINCT country) AS countries, count(DISTINCT crop) AS crops,
+       count(producer_price) / count(*) AS priced_share
+FROM panel GROUP BY year"""

@@ -417,3 +417,13 @@ def production_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_currency_jumps(spark: SparkSession, data_dir: str, factor: float = 100.0) -> DataFrame:
     """Area-years whose local prices jump or collapse by ``factor`` or more, with the share of crops."""
     return change.currency_jumps(Study(spark, data_dir).prices, factor)
+
+
+def yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the least-squares slope of yield on year."""
+    return stats.yield_trend(Study(spark, data_dir).panel)
+
+
+def panel_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how many rows, countries and crops the panel has and how much of it is priced."""
+    return stats.panel_coverage_by_year(Study(spark, data_dir).panel)

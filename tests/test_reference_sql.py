@@ -79,6 +79,8 @@ PAIRS = {
     "climate_quarantine_lines": (q.climate_quarantine_lines, climate.CLIMATE_QUARANTINE_SQL),
     "production_rejects": (q.production_rejects, clean.PRODUCTION_REJECTS_SQL),
     "price_currency_jumps": (q.price_currency_jumps, change.CURRENCY_JUMPS_SQL),
+    "yield_trend": (q.yield_trend, stats.YIELD_TREND_SQL),
+    "panel_coverage_by_year": (q.panel_coverage_by_year, stats.PANEL_COVERAGE_BY_YEAR_SQL),
 }
 
 
