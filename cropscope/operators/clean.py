@@ -216,6 +216,21 @@ def collect_price_series(prices: DataFrame) -> DataFrame:
                              expanded.alias("prices"))
 
 
+def price_series_gaps(prices: DataFrame) -> DataFrame:
+    """Per (country_code, crop_code): first and last priced year, priced years, and the years missing between.
+
+    The set of distinct years per series is bounded by the calendar (at most
+    one entry per year), so it is safe to gather per series.
+    """
+    spans = prices.groupBy("country_code", "crop_code").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.countDistinct("year").alias("years"), F.collect_set("year").alias("_seen"))
+    missing = F.array_sort(F.array_except(F.sequence("first_year", "last_year"), "_seen"))
+    return spans.select("country_code", "crop_code", "first_year", "last_year", "years",
+                        (F.col("last_year") - F.col("first_year") + 1 - F.col("years")).cast("bigint").alias("n_missing"),
+                        missing.alias("missing_years"))
+
+
 # Reference SQL (DuckDB) for tests. Views carry the raw table names.
 CLEAN_PRODUCTION_CTE = r"""
 ce_latest AS (
@@ -290,3 +305,11 @@ QUARANTINE_REASON_COUNTS_SQL = "WITH " + PRODUCTION_REASONS_CTE + \
     " SELECT reason, count(*) AS rows FROM labelled GROUP BY reason"
 
 PRODUCTION_REJECTS_SQL = "WITH " + PRODUCTION_REASONS_CTE + " SELECT * FROM labelled WHERE reason <> 'kept'"
+
+PRICE_SERIES_GAPS_SQL = "WITH " + CLEAN_PRICES_CTE + """,
+spans AS (SELECT country_code, crop_code, min(year) AS first_year, max(year) AS last_year,
+                 count(DISTINCT year) AS years, list(DISTINCT year) AS seen FROM clean_prices GROUP BY ALL)
+SELECT country_code, crop_code, first_year, last_year, years,
+       CAST(last_year - first_year + 1 - years AS BIGINT) AS n_missing,
+       list_sort(list_filter(range(first_year, last_year + 1), lambda y: NOT list_contains(seen, y))) AS missing_years
+FROM spans"""

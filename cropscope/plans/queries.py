@@ -427,3 +427,8 @@ def yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, how many rows, countries and crops the panel has and how much of it is priced."""
     return stats.panel_coverage_by_year(Study(spark, data_dir).panel)
+
+
+def price_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per price series, the years missing between its first and last priced year."""
+    return clean.price_series_gaps(Study(spark, data_dir).prices)

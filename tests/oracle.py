@@ -27,6 +27,19 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(v):
+    """Scalars as they are; arrays, lists and structs as the repr of plain Python values."""
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if isinstance(v, np.ndarray):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return repr([_plain(x) if isinstance(x, (np.ndarray, list, tuple, dict)) else x for x in v])
+    if isinstance(v, dict):
+        return repr({k: _plain(x) if isinstance(x, (np.ndarray, list, tuple, dict)) else x for k, x in v.items()})
+    return v
+
+
 def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
     out = frame.copy()
     for column in out.columns:
@@ -37,8 +50,7 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(series):
             out[column] = series.astype("datetime64[us]").astype(str)
         elif series.dtype == object:
-            out[column] = series.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v))
-                                     else (repr(v) if isinstance(v, (list, dict, tuple, np.ndarray)) else v))
+            out[column] = series.map(_plain)
         elif pd.api.types.is_bool_dtype(series):
             out[column] = series.astype(object)
         elif pd.api.types.is_integer_dtype(series):

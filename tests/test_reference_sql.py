@@ -81,6 +81,7 @@ PAIRS = {
     "price_currency_jumps": (q.price_currency_jumps, change.CURRENCY_JUMPS_SQL),
     "yield_trend": (q.yield_trend, stats.YIELD_TREND_SQL),
     "panel_coverage_by_year": (q.panel_coverage_by_year, stats.PANEL_COVERAGE_BY_YEAR_SQL),
+    "price_series_gaps": (q.price_series_gaps, clean.PRICE_SERIES_GAPS_SQL),
 }
 
 
