@@ -15,7 +15,7 @@ from cropscope.plans import jobs, views
 from cropscope.plans.store import TableStore
 from cropscope.plans.study import Study
 from cropscope.sources import catalog, sinks
-from cropscope.sources.raw import RawInputs, read_raw
+from cropscope.sources.raw import RawInputs, inputs_fingerprint, read_raw
 
 
 # Cleaning ---------------------------------------------------------------
@@ -312,16 +312,31 @@ def climate_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # Each wrapper runs the stages the job reads from, then the job itself, into a
 # store in the session's shared folder.
 
-def _cleaned_store(spark: SparkSession, data_dir: str) -> tuple[TableStore, RawInputs]:
+RAW_TABLES = ("crop_elements", "price_current", "price_archive", "climate_lines", "area_codes")
+CLEANED_TABLES = ("production", "production_quarantine", "production_reasons", "prices", "precipitation",
+                  "temperature", "climate_quarantine")
+PANEL_TABLES = ("panel", "countries", "crops")
+
+
+def _store(spark: SparkSession, data_dir: str) -> tuple[TableStore, RawInputs]:
     store = TableStore(spark)
-    raw = RawInputs.load(spark, data_dir)
-    jobs.clean_all(store, raw)
+    store.inputs_tag = inputs_fingerprint(spark, data_dir, RAW_TABLES)
+    return store, RawInputs.load(spark, data_dir)
+
+
+def _cleaned_store(spark: SparkSession, data_dir: str) -> tuple[TableStore, RawInputs]:
+    """A store whose cleaned tables match the raw inputs, cleaning only if they do not."""
+    store, raw = _store(spark, data_dir)
+    if not store.is_current(CLEANED_TABLES):
+        jobs.clean_all(store, raw)
     return store, raw
 
 
 def _panel_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """A store whose panel matches the raw inputs, rebuilding upstream stages only when needed."""
     store, raw = _cleaned_store(spark, data_dir)
-    jobs.panel_job(store, raw.area_codes)
+    if not store.is_current(PANEL_TABLES):
+        jobs.panel_job(store, raw.area_codes)
     return store
 
 
@@ -367,7 +382,8 @@ def yield_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _panel_store(spark, data_dir)
-    jobs.price_change_job(store)
+    if not store.is_current(("changes", "changes_clean")):
+        jobs.price_change_job(store)
     jobs.price_regression_job(store)
     return store.read("price_model")
 
@@ -379,11 +395,12 @@ def yield_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.run_all(spark, data_dir)
+    store, _ = _store(spark, data_dir)
+    return jobs.run_all(spark, data_dir, store)
 
 
 def export_dashboard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore(spark)
+    store, _ = _store(spark, data_dir)
     jobs.run_all(spark, data_dir, store)
     return jobs.export_dashboard_csv(store, f"{store.root}/export/{store.run_id}")
 

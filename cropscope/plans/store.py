@@ -27,6 +27,8 @@ class TableStore:
         self.database = database
         self.run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
         self._writes = 0
+        # Fingerprint of the raw inputs the written tables derive from (see ``is_current``).
+        self.inputs_tag: str | None = None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_{database}'")
 
     def qualified(self, name: str) -> str:
@@ -54,6 +56,7 @@ class TableStore:
              .option("path", location).saveAsTable(self.qualified(staging)))
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
             self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(name)}")
+            self._tag(name)
             return self.read(name).count()
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -63,8 +66,26 @@ class TableStore:
         self.spark.catalog.createTable(self.qualified(name), path=location, source="parquet")
         if partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
+        self._tag(name)
         return self.read(name).count()
 
+    def _tag(self, name: str) -> None:
+        if self.inputs_tag is not None:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES "
+                           f"('cropscope.inputs' = '{self.inputs_tag}')")
+
+    def is_current(self, names: tuple[str, ...]) -> bool:
+        """Whether every named table exists and was written from inputs with this store's fingerprint."""
+        if self.inputs_tag is None:
+            return False
+        for name in names:
+            if not self.exists(name):
+                return False
+            props = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
+            if props.get("cropscope.inputs") != self.inputs_tag:
+                return False
+        return True
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cropscope import schemas
 
@@ -28,3 +29,20 @@ class RawInputs:
     def load(cls, spark: SparkSession, data_dir: str) -> "RawInputs":
         return cls(**{name: read_raw(spark, data_dir, name) for name in
                       ("crop_elements", "price_current", "price_archive", "climate_lines", "area_codes")})
+
+
+def inputs_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
+    """A short text that changes whenever any file of the named raw tables changes.
+
+    Spark lists the files (path, size, modification time; no content is read)
+    and combines them on the executors into a count, a total size and an
+    order-free hash, so the driver receives one row however many files there are.
+    """
+    listings = [spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/{name}.parquet")
+                .select("path", "modificationTime", "length") for name in names]
+    files = listings[0]
+    for listing in listings[1:]:
+        files = files.unionByName(listing)
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"),
+                    F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")).alias("h")).first()
+    return f"{row['n']}:{row['size']}:{row['h']}"

@@ -111,3 +111,23 @@ def test_climate_stream_skips_done_files_after_restart(spark):
     rows = sorted(tuple(r) for r in climate_stream.ingested_climate(spark, output).collect())
     assert rows == [("precipitation", "NOL", 1901, 5.5), ("temperature", "NOL", 1902, -3.25)]
     assert climate_stream.ingested_quarantine(spark, output).count() == 1
+
+
+def test_stage_jobs_reuse_upstream_tables_only_while_inputs_are_unchanged(spark, data_dir):
+    import shutil
+
+    from cropscope.plans import queries as q
+
+    copy = tempfile.mkdtemp(prefix="inputs-")
+    for name in ("crop_elements", "price_current", "price_archive", "climate_lines", "area_codes"):
+        shutil.copy(os.path.join(data_dir, f"{name}.parquet"), os.path.join(copy, f"{name}.parquet"))
+    first = {r["table"]: r["rows"] for r in q.yield_ranking_job(spark, copy).collect()}
+    again = {r["table"]: r["rows"] for r in q.yield_ranking_job(spark, copy).collect()}
+    assert first == again
+    # Replace the lookup by a smaller one: the saved panel no longer matches and is rebuilt.
+    lookup = spark.read.parquet(os.path.join(copy, "area_codes.parquet")).orderBy("iso3").toPandas()
+    smaller = lookup.iloc[: len(lookup) // 2]
+    smaller.to_parquet(os.path.join(copy, "area_codes.parquet"), index=False)
+    changed = {r["table"]: r["rows"] for r in q.yield_ranking_job(spark, copy).collect()}
+    expected_countries = q.total_yield_by_country(spark, copy).count()
+    assert changed["total_yield"] == expected_countries < first["total_yield"]
