@@ -25,6 +25,21 @@ RESULT_TABLES = ("panel", "countries", "crops", "changes", "changes_clean", "top
 # views that read them group and join on (country, crop).
 SERIES = ("country", "crop")
 
+
+def series_bucketing(rows: DataFrame, keys: tuple[str, ...], buckets: int) -> tuple[str, ...]:
+    """The bucket columns to use, or none when one series would dominate a bucket.
+
+    A bucketed table is read one task per bucket, and adaptive execution cannot
+    split a skewed bucket. Bucketing is therefore used only while the largest
+    series holds no more rows than an average bucket; otherwise the readers
+    shuffle, and their partial aggregation spreads a hot series over tasks.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    largest, total = sizes.agg(F.max("_n"), F.sum("_n")).first()
+    if not total or largest * buckets > total:
+        return ()
+    return SERIES
+
 _COUNTS = T.StructType([T.StructField("table", T.StringType()), T.StructField("rows", T.LongType())])
 
 
@@ -78,8 +93,11 @@ def saved_climate(store: TableStore) -> DataFrame:
 
 def panel_job(store: TableStore, area_codes: DataFrame) -> dict[str, int]:
     """Join the saved cleaned inputs into ``panel``; write ``countries`` and ``crops`` from it."""
-    built = panel.build_panel(store.read("production"), store.read("prices"), area_codes, saved_climate(store))
-    written = {"panel": store.write("panel", built, bucket_by=SERIES)}
+    production = store.read("production")
+    buckets = store.default_buckets()
+    bucket_by = series_bucketing(production, ("country_code", "crop_code"), buckets)
+    built = panel.build_panel(production, store.read("prices"), area_codes, saved_climate(store))
+    written = {"panel": store.write("panel", built, bucket_by=bucket_by, buckets=buckets)}
     saved = store.read("panel")
     written["countries"] = store.write("countries", panel.distinct_countries(saved))
     written["crops"] = store.write("crops", panel.distinct_crops(saved))
@@ -88,12 +106,15 @@ def panel_job(store: TableStore, area_codes: DataFrame) -> dict[str, int]:
 
 def price_change_job(store: TableStore) -> dict[str, int]:
     """From the saved panel: ``changes`` and ``changes_clean`` (abnormal country-years removed)."""
-    changes = change.yoy_change(store.read("panel"))
-    written = {"changes": store.write("changes", changes, bucket_by=SERIES)}
+    saved_panel = store.read("panel")
+    buckets = store.default_buckets()
+    bucket_by = series_bucketing(saved_panel, SERIES, buckets)
+    changes = change.yoy_change(saved_panel)
+    written = {"changes": store.write("changes", changes, bucket_by=bucket_by, buckets=buckets)}
     saved = store.read("changes")
     normal = change.normal_periods(change.abnormal_period_counts(change.flag_extreme_changes(saved)))
     written["changes_clean"] = store.write("changes_clean", change.drop_abnormal_periods(saved, normal),
-                                           bucket_by=SERIES)
+                                           bucket_by=bucket_by, buckets=buckets)
     return written
 
 

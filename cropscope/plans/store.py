@@ -31,6 +31,10 @@ class TableStore:
         self.inputs_tag: str | None = None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_{database}'")
 
+    def default_buckets(self) -> int:
+        """Bucket count for bucketed tables: the session's shuffle partition count."""
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
@@ -50,7 +54,7 @@ class TableStore:
         """
         location = self.path(name)
         if bucket_by:
-            count = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            count = buckets or self.default_buckets()
             staging = f"{name}__{self.run_id.replace('-', '_')}_{self._writes}"
             (df.write.mode("errorifexists").bucketBy(count, *bucket_by).sortBy(*bucket_by)
              .option("path", location).saveAsTable(self.qualified(staging)))

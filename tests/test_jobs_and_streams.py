@@ -131,3 +131,13 @@ def test_stage_jobs_reuse_upstream_tables_only_while_inputs_are_unchanged(spark,
     changed = {r["table"]: r["rows"] for r in q.yield_ranking_job(spark, copy).collect()}
     expected_countries = q.total_yield_by_country(spark, copy).count()
     assert changed["total_yield"] == expected_countries < first["total_yield"]
+
+
+def test_bucketing_is_skipped_when_one_series_dominates(spark):
+    from cropscope.plans.jobs import series_bucketing
+    # Made-up series sizes: an even spread, then one series with a third of all rows.
+    even = spark.createDataFrame([(f"c{i % 20}", "k") for i in range(200)], "country string, crop string")
+    hot = spark.createDataFrame([("hot", "k")] * 100 + [(f"c{i}", "k") for i in range(200)],
+                                "country string, crop string")
+    assert series_bucketing(even, ("country", "crop"), 8) == ("country", "crop")
+    assert series_bucketing(hot, ("country", "crop"), 8) == ()
