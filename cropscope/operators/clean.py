@@ -231,6 +231,34 @@ def price_series_gaps(prices: DataFrame) -> DataFrame:
                         missing.alias("missing_years"))
 
 
+def unit_consistency(price_current: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Per (country_code, year): how the local-currency (LCU) and standard-local-currency (SLC) prices relate.
+
+    For every crop priced in both units in a year, the ratio LCU / SLC is the
+    conversion factor between the two currencies. A redenomination rescales
+    all crops of an area by one factor, so ``same_factor`` (largest ratio
+    within ``tolerance`` of the smallest) tells it apart from a single bad
+    cell. Repeated cells of a unit count once, by their largest value; cells
+    that are NULL or not positive give no ratio. Both aggregations combine
+    map-side, so repeats collapse before each shuffle.
+    """
+    year_columns = [f"y{year}" for year in schemas.CURRENT_PRICE_YEARS]
+    cells = (price_current.where(F.col("unit").isin("LCU", "SLC"))
+             .unpivot(["area_code", "item_code", "unit"], year_columns, "year_column", "price")
+             .where(F.col("price") > 0))
+    per_crop = cells.groupBy("area_code", "item_code", "year_column").agg(
+        F.max(F.when(F.col("unit") == "LCU", F.col("price"))).alias("lcu"),
+        F.max(F.when(F.col("unit") == "SLC", F.col("price"))).alias("slc"))
+    ratios = per_crop.where(F.col("lcu").isNotNull() & F.col("slc").isNotNull()).select(
+        F.col("area_code").alias("country_code"),
+        F.substring("year_column", 2, 4).cast("int").alias("year"),
+        (F.col("lcu") / F.col("slc")).alias("ratio"))
+    return (ratios.groupBy("country_code", "year")
+            .agg(F.count(F.lit(1)).alias("n_crops"), F.min("ratio").alias("min_ratio"),
+                 F.max("ratio").alias("max_ratio"))
+            .withColumn("same_factor", F.col("max_ratio") <= F.col("min_ratio") * (1.0 + tolerance)))
+
+
 # Reference SQL (DuckDB) for tests. Views carry the raw table names.
 CLEAN_PRODUCTION_CTE = r"""
 ce_latest AS (
@@ -313,3 +341,17 @@ SELECT country_code, crop_code, first_year, last_year, years,
        CAST(last_year - first_year + 1 - years AS BIGINT) AS n_missing,
        list_sort(list_filter(range(first_year, last_year + 1), lambda y: NOT list_contains(seen, y))) AS missing_years
 FROM spans"""
+
+PRICE_UNIT_CONSISTENCY_SQL = r"""
+WITH cells AS (
+  SELECT area_code, item_code, unit, CAST(substr(year_column, 2) AS INTEGER) AS year, price
+  FROM (UNPIVOT (SELECT area_code, item_code, unit, COLUMNS('^y[0-9]{4}$') FROM price_current
+                 WHERE unit IN ('LCU', 'SLC'))
+        ON COLUMNS('^y[0-9]{4}$') INTO NAME year_column VALUE price)
+  WHERE price > 0),
+per_crop AS (
+  SELECT area_code, item_code, year, max(price) FILTER (WHERE unit = 'LCU') AS lcu,
+         max(price) FILTER (WHERE unit = 'SLC') AS slc FROM cells GROUP BY ALL)
+SELECT area_code AS country_code, year, count(*) AS n_crops, min(lcu / slc) AS min_ratio,
+       max(lcu / slc) AS max_ratio, max(lcu / slc) <= min(lcu / slc) * (1 + 1e-6) AS same_factor
+FROM per_crop WHERE lcu IS NOT NULL AND slc IS NOT NULL GROUP BY ALL"""

@@ -449,3 +449,8 @@ def panel_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per price series, the years missing between its first and last priced year."""
     return clean.price_series_gaps(Study(spark, data_dir).prices)
+
+
+def price_unit_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area-year, whether the LCU and SLC prices of all crops differ by one conversion factor."""
+    return clean.unit_consistency(Study(spark, data_dir).raw.price_current)

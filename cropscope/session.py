@@ -41,8 +41,10 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Where that is unset (local
-    runs and tests), a fresh folder is created and set as the checkpoint dir.
+    It is the cluster's ``spark.checkpoint.dir``. Where that is unset and the
+    master is local (local runs and tests), a fresh folder is created and set as
+    the checkpoint dir. On any other master a folder on the driver's machine
+    would be invisible to executors, so an unset setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -50,5 +52,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cropscope-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")

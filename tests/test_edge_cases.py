@@ -83,6 +83,27 @@ def test_clean_prices_unit_filter_and_names(spark):
     assert len(grid) == 53 and grid[0] == 3.0 and grid.count(-1.0) == 52
 
 
+def test_unit_consistency_factor_per_area_year(spark):
+    def row(area_code, item_code, unit, prices_1991_1992):
+        return (area_code, "Northland", item_code, "Beans", 5530, "e", unit, *prices_1991_1992, *([None] * 26))
+
+    current = [
+        # area 1, 1991: both crops at factor 1000; 1992: crop 11 is off (a bad cell)
+        row(1, 10, "LCU", (1000.0, 2000.0)), row(1, 10, "SLC", (1.0, 2.0)),
+        row(1, 11, "LCU", (5000.0, 3.0)), row(1, 11, "SLC", (5.0, 3.0)),
+        # a repeated SLC row with a smaller value: the largest cell counts
+        row(1, 11, "SLC", (4.0, None)),
+        # area 2: a zero SLC price gives no ratio; a USD row is ignored
+        row(2, 10, "LCU", (8.0, 8.0)), row(2, 10, "SLC", (0.0, 4.0)), row(2, 10, "USD", (1.0, 1.0)),
+        # area 3: LCU only, so no pair
+        row(3, 10, "LCU", (1.0, 1.0)),
+    ]
+    result = clean.unit_consistency(spark.createDataFrame(current, schemas.PRICE_CURRENT))
+    rows = sorted(tuple(r) for r in result.collect())
+    assert rows == [(1, 1991, 2, 1000.0, 1000.0, True), (1, 1992, 2, 1.0, 1000.0, False),
+                    (2, 1992, 1, 2.0, 2.0, True)]
+
+
 def test_climate_files_headers_and_bad_lines(spark):
     lines = spark.createDataFrame([
         ("climate/precipitation/NOL.csv", 1, "year,data"),
