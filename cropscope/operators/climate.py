@@ -65,6 +65,26 @@ def weather_outer(climate: DataFrame) -> DataFrame:
         measure_table(climate, "temperature"), ["iso3", "year"], "full")
 
 
+def climate_anomalies(climate: DataFrame) -> DataFrame:
+    """Each climate value against its area's long-run record of the same measure.
+
+    Adds the area's number of values, mean and sample standard deviation,
+    the anomaly (value - mean) and its z-score (NULL where the deviation is
+    NULL or zero), so a year's weather can be judged as usual or extreme
+    before reading its yield. The per-area statistics are one small
+    aggregate joined back on (measure, iso3); unlike a window, the join
+    does not put all rows of one large area into one task.
+    """
+    stats = climate.groupBy("measure", "iso3").agg(
+        F.count(F.lit(1)).alias("n_values"), F.avg("value").alias("area_mean"),
+        F.stddev_samp("value").alias("area_stddev"))
+    anomaly = F.col("value") - F.col("area_mean")
+    return (climate.join(stats, ["measure", "iso3"])
+            .select("measure", "iso3", "year", "value", "n_values", "area_mean", "area_stddev",
+                    anomaly.alias("anomaly"),
+                    F.when(F.col("area_stddev") > 0, anomaly / F.col("area_stddev")).alias("z_score")))
+
+
 CLEAN_CLIMATE_CTE = r"""
 climate_tagged AS (
   SELECT *, regexp_extract(path, '([^/]+)/([^/]+)\.csv$', 1) AS measure,
@@ -92,3 +112,11 @@ CLIMATE_QUARANTINE_SQL = "WITH " + CLEAN_CLIMATE_CTE + """
 SELECT p.measure, p.iso3, p.path, p.line_no, l.line FROM climate_parsed p
 JOIN climate_lines l ON l.path = p.path AND l.line_no = p.line_no
 WHERE p.year IS NULL OR p.value IS NULL"""
+
+CLIMATE_ANOMALIES_SQL = "WITH " + CLEAN_CLIMATE_CTE + """,
+area_stats AS (
+  SELECT measure, iso3, count(*) AS n_values, avg(value) AS area_mean, stddev_samp(value) AS area_stddev
+  FROM clean_climate GROUP BY ALL)
+SELECT c.measure, c.iso3, c.year, c.value, s.n_values, s.area_mean, s.area_stddev, c.value - s.area_mean AS anomaly,
+       CASE WHEN s.area_stddev > 0 THEN (c.value - s.area_mean) / s.area_stddev END AS z_score
+FROM clean_climate c JOIN area_stats s USING (measure, iso3)"""

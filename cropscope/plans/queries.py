@@ -308,6 +308,11 @@ def climate_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.climate_year_gaps(Study(spark, data_dir).climate)
 
 
+def climate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each climate value with its deviation from the area's long-run mean of that measure."""
+    return climate.climate_anomalies(Study(spark, data_dir).climate)
+
+
 # Stage jobs -----------------------------------------------------------------
 # Each wrapper runs the stages the job reads from, then the job itself, into a
 # store in the session's shared folder.

@@ -121,6 +121,35 @@ def test_climate_files_headers_and_bad_lines(spark):
     assert (p["files"], p["keys_with_data"], p["raw_lines"], p["clean_rows"]) == (2, 1, 6, 2)
 
 
+def test_climate_anomalies_per_area_and_measure(spark):
+    lines = spark.createDataFrame([
+        ("climate/temperature/NOL.csv", 1, "year,data"),
+        ("climate/temperature/NOL.csv", 2, "1901,10.0"),
+        ("climate/temperature/NOL.csv", 3, "1902,14.0"),
+        ("climate/temperature/NOL.csv", 4, "1903,NA"),
+        # the same code under the other measure is a separate record
+        ("climate/precipitation/NOL.csv", 1, "year,data"),
+        ("climate/precipitation/NOL.csv", 2, "1901,50.0"),
+        # one value: no deviation; equal values: zero deviation, no z-score
+        ("climate/temperature/ONE.csv", 1, "year,data"),
+        ("climate/temperature/ONE.csv", 2, "1901,3.0"),
+        ("climate/temperature/EQL.csv", 1, "year,data"),
+        ("climate/temperature/EQL.csv", 2, "1901,2.0"),
+        ("climate/temperature/EQL.csv", 3, "1902,2.0"),
+    ], schemas.CLIMATE_LINES)
+    rows = {(r["measure"], r["iso3"], r["year"]): r for r in
+            climate.climate_anomalies(climate.clean_climate(lines)).collect()}
+    assert len(rows) == 6
+    hot = rows[("temperature", "NOL", 1902)]
+    assert (hot["n_values"], hot["area_mean"], hot["anomaly"]) == (2, 12.0, 2.0)
+    assert math.isclose(hot["area_stddev"], math.sqrt(8.0)) and math.isclose(hot["z_score"], 2.0 / math.sqrt(8.0))
+    assert rows[("precipitation", "NOL", 1901)]["area_mean"] == 50.0
+    assert rows[("temperature", "ONE", 1901)]["area_stddev"] is None
+    assert rows[("temperature", "ONE", 1901)]["z_score"] is None
+    assert rows[("temperature", "EQL", 1902)]["area_stddev"] == 0.0
+    assert rows[("temperature", "EQL", 1902)]["z_score"] is None
+
+
 # Panel and changes -----------------------------------------------------------
 
 def test_panel_joins_keep_unpriced_and_drop_unmatched(spark):

@@ -83,6 +83,7 @@ PAIRS = {
     "panel_coverage_by_year": (q.panel_coverage_by_year, stats.PANEL_COVERAGE_BY_YEAR_SQL),
     "price_series_gaps": (q.price_series_gaps, clean.PRICE_SERIES_GAPS_SQL),
     "price_unit_consistency": (q.price_unit_consistency, clean.PRICE_UNIT_CONSISTENCY_SQL),
+    "climate_anomalies": (q.climate_anomalies, climate.CLIMATE_ANOMALIES_SQL),
 }
 
 
