@@ -192,6 +192,37 @@ def panel_coverage_by_year(panel: DataFrame) -> DataFrame:
         (F.count("producer_price") / F.count(F.lit(1))).alias("priced_share"))
 
 
+def yield_by_weather_band(panel: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """Per crop, measure and weather band: rows and mean yield relative to the series' own mean.
+
+    A country's weather record is its distinct (year, precipitation,
+    temperature) rows, so each year counts once however many crops it has.
+    A panel row's value of a measure is scored against that record as a
+    z-score: ``low`` at or below ``-threshold``, ``high`` at or above it,
+    else ``normal``. Rows without the measure, or whose country's record has
+    no spread, get no band. Relative yield is yield / the series' mean yield,
+    so crops of very different yield levels can be pooled. The per-country
+    and per-series statistics are small aggregates joined back on their keys.
+    """
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"))
+                         for m in ("precipitation", "temperature")])
+    weather = (panel.select("country", "year", "precipitation", "temperature").distinct()
+               .select("country", F.inline(measures)).where(F.col("value").isNotNull()))
+    record = weather.groupBy("country", "measure").agg(
+        F.avg("value").alias("_mean"), F.stddev_samp("value").alias("_sd"))
+    series = panel.groupBy("country", "crop").agg(F.avg("yield").alias("_series_yield"))
+    rows = (panel.select("country", "crop", "yield", F.inline(measures))
+            .where(F.col("value").isNotNull())
+            .join(record, ["country", "measure"]).where(F.col("_sd") > 0)
+            .join(series, ["country", "crop"]))
+    z = ratio(F.col("value") - F.col("_mean"), F.col("_sd"))
+    band = F.when(z <= -threshold, "low").when(z >= threshold, "high").otherwise("normal")
+    return (rows.select("crop", "measure", band.alias("band"),
+                        ratio(F.col("yield"), F.col("_series_yield")).alias("_relative"))
+            .groupBy("crop", "measure", "band")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("_relative").alias("avg_relative_yield")))
+
+
 YIELD_TREND_SQL = "WITH " + PANEL_CTE + """
 SELECT country, crop, n, slope, mv - slope * my AS intercept FROM (
   SELECT country, crop, count(*) AS n, avg(year) AS my, avg(yield) AS mv,
@@ -202,3 +233,25 @@ PANEL_COVERAGE_BY_YEAR_SQL = "WITH " + PANEL_CTE + """
 SELECT year, count(*) AS rows, count(DISTINCT country) AS countries, count(DISTINCT crop) AS crops,
        count(producer_price) / count(*) AS priced_share
 FROM panel GROUP BY year"""
+
+YIELD_BY_WEATHER_BAND_SQL = "WITH " + PANEL_CTE + """,
+weather AS (
+  SELECT country, 'precipitation' AS measure, precipitation AS value
+  FROM (SELECT DISTINCT country, year, precipitation, temperature FROM panel) WHERE precipitation IS NOT NULL
+  UNION ALL
+  SELECT country, 'temperature', temperature
+  FROM (SELECT DISTINCT country, year, precipitation, temperature FROM panel) WHERE temperature IS NOT NULL),
+record AS (SELECT country, measure, avg(value) AS mean, stddev_samp(value) AS sd FROM weather GROUP BY ALL),
+series AS (SELECT country, crop, avg(yield) AS series_yield FROM panel GROUP BY ALL),
+rows AS (
+  SELECT country, crop, yield, 'precipitation' AS measure, precipitation AS value FROM panel
+  WHERE precipitation IS NOT NULL
+  UNION ALL
+  SELECT country, crop, yield, 'temperature', temperature FROM panel WHERE temperature IS NOT NULL),
+scored AS (
+  SELECT r.crop, r.measure, (r.value - w.mean) / w.sd AS z,
+         CASE WHEN s.series_yield <> 0 THEN r.yield / s.series_yield END AS relative
+  FROM rows r JOIN record w USING (country, measure) JOIN series s USING (country, crop) WHERE w.sd > 0)
+SELECT crop, measure, CASE WHEN z <= -2.0 THEN 'low' WHEN z >= 2.0 THEN 'high' ELSE 'normal' END AS band,
+       count(*) AS n_rows, avg(relative) AS avg_relative_yield
+FROM scored GROUP BY ALL"""

@@ -459,3 +459,12 @@ def price_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_unit_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area-year, whether the LCU and SLC prices of all crops differ by one conversion factor."""
     return clean.unit_consistency(Study(spark, data_dir).raw.price_current)
+
+
+def yield_by_weather_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crop, how yields in unusually dry, wet, hot or cold years compare with normal years.
+
+    It reads the panel three times (weather record, series means, rows), so
+    it reads the saved panel, rebuilt only when the raw inputs changed.
+    """
+    return stats.yield_by_weather_band(_panel_store(spark, data_dir).read("panel"))

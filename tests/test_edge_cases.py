@@ -222,6 +222,24 @@ def test_correlations_of_constant_and_single_row_series(spark):
     assert -1.0 <= weather["line"]["temperature_corr"] <= 1.0
 
 
+def test_yield_by_weather_band(spark):
+    rows = []
+    precipitation = [10.0, 10.0, 10.0, 10.0, 10.0, 70.0]  # 2005 is about two deviations wet
+    for year, (p, y) in enumerate(zip(precipitation, [1.0, 1.0, 1.0, 1.0, 1.0, 7.0]), start=2000):
+        rows.append(("Northland", "Beans", year, 1.0, y, 1.0, None, p, 20.0))
+    # a second crop repeats two weather years; each year counts once in the record
+    rows += [("Northland", "Rye", 2000, 1.0, 2.0, 1.0, None, 10.0, 20.0),
+             ("Northland", "Rye", 2005, 1.0, 2.0, 1.0, None, 70.0, 20.0)]
+    # no weather, and a country with one year of weather: no band
+    rows += [("Southland", "Beans", 2000, 1.0, 5.0, 1.0, None, None, None),
+             ("Eastland", "Beans", 2000, 1.0, 5.0, 1.0, None, 30.0, 10.0)]
+    panel_df = spark.createDataFrame(rows, PANEL_SCHEMA)
+    out = {(r["crop"], r["measure"], r["band"]): (r["n_rows"], r["avg_relative_yield"])
+           for r in stats.yield_by_weather_band(panel_df).collect()}
+    assert out == {("Beans", "precipitation", "normal"): (5, 0.5), ("Beans", "precipitation", "high"): (1, 3.5),
+                   ("Rye", "precipitation", "normal"): (1, 1.0), ("Rye", "precipitation", "high"): (1, 1.0)}
+
+
 def test_heatmap_bins_round_down(spark):
     cells = stats.yield_heatmap(_panel(spark, [("A", "c", 2000, 1.0, 7.0, 1.0, None, 19.9, -0.5)])).collect()
     assert [(r["precipitation_bin"], r["temperature_bin"]) for r in cells] == [(10, -1)]

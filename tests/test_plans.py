@@ -27,7 +27,7 @@ LAZY_QUERIES = [
     "view_top_yields", "view_yield_heatmap", "view_weather_yield", "view_price_change", "profile_production",
     "profile_prices", "profile_climate", "climate_year_gaps", "climate_quarantine_lines", "production_rejects",
     "price_currency_jumps", "yield_trend", "panel_coverage_by_year", "price_series_gaps",
-    "price_unit_consistency", "climate_anomalies",
+    "price_unit_consistency", "climate_anomalies", "yield_by_weather_band",
 ]
 # Windows without a partition key run over bounded inputs here: a top-k result, or
 # one row per shuffle partition (the offsets of dense ids).

@@ -84,6 +84,7 @@ PAIRS = {
     "price_series_gaps": (q.price_series_gaps, clean.PRICE_SERIES_GAPS_SQL),
     "price_unit_consistency": (q.price_unit_consistency, clean.PRICE_UNIT_CONSISTENCY_SQL),
     "climate_anomalies": (q.climate_anomalies, climate.CLIMATE_ANOMALIES_SQL),
+    "yield_by_weather_band": (q.yield_by_weather_band, stats.YIELD_BY_WEATHER_BAND_SQL),
 }
 
 
