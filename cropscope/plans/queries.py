@@ -404,9 +404,18 @@ def run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_all(spark, data_dir, store)
 
 
+def _results_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """A store whose sixteen result tables match the raw inputs, running the analyses only if they do not."""
+    store = _panel_store(spark, data_dir)
+    if not store.is_current(jobs.RESULT_TABLES):
+        for job in (jobs.price_change_job, jobs.yield_ranking_job, jobs.yield_weather_job,
+                    jobs.price_regression_job, jobs.yield_regression_job):
+            job(store)
+    return store
+
+
 def export_dashboard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, _ = _store(spark, data_dir)
-    jobs.run_all(spark, data_dir, store)
+    store = _results_store(spark, data_dir)
     return jobs.export_dashboard_csv(store, f"{store.root}/export/{store.run_id}")
 
 

@@ -55,6 +55,16 @@ def test_export_round_trip_keeps_accents(spark, data_dir):
     assert names == {r["country"] for r in store.read("total_yield").collect()}
 
 
+def test_export_reuses_current_result_tables(spark, data_dir):
+    from cropscope.plans import queries as q
+    built = {r["table"]: r["rows"] for r in q.run_all(spark, data_dir).collect()}
+    store = TableStore(spark)
+    files = {name: sorted(store.read(name).inputFiles()) for name in jobs.RESULT_TABLES}
+    exported = {r["table"]: r["rows"] for r in q.export_dashboard_csv(spark, data_dir).collect()}
+    assert exported == built
+    assert {name: sorted(store.read(name).inputFiles()) for name in jobs.RESULT_TABLES} == files
+
+
 def test_panel_merge_equals_full_build(spark, data_dir):
     raw = RawInputs.load(spark, data_dir)
     later = F.col("loaded_at") > F.lit(dt.datetime(1990, 1, 1, tzinfo=dt.timezone.utc))
