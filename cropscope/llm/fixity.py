@@ -57,15 +57,18 @@ def _differing(ours: DataFrame, theirs: DataFrame, keys: list[str]) -> DataFrame
 
 
 def damaged_ranges(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """(file, node) of the smallest ranges that differ, found from the roots down."""
-    suspects = None
+    """(file, node) of the smallest ranges that differ, found from the roots down.
+
+    The few suspects of a level are written before the next level is read.
+    """
+    suspects, work = None, new_folder(ours.sparkSession, "suspects")
     for k in reversed(range(LEVELS)):
         a, b = (t.where(F.col("level") == k).drop("level") for t in (ours, theirs))
         if suspects is not None:
             a, b = (t.join(suspects, (t["file"] == suspects["_file"]) & (F.shiftright(t["node"], FAN_BITS) == suspects["_node"]), "left_semi")
                     for t in (a, b))
         found = _differing(a, b, ["file", "node"])
-        suspects = found.select(F.col("file").alias("_file"), F.col("node").alias("_node"))
+        suspects = written(found.select(F.col("file").alias("_file"), F.col("node").alias("_node")), f"{work}/{k}")
     return suspects.select(F.col("_file").alias("file"), F.col("_node").alias("node"))
 
 

@@ -37,7 +37,7 @@ _MAGIC = b"TIC1"
 _SLOTS = 12  # bits of the choice between both guesses and the frequencies
 _FREQ = 16  # bits of the id frequencies
 _LOW32 = np.uint64(0xFFFFFFFF)
-_CONTEXTS = 4096
+_CONTEXTS = 1024
 
 GROUP_SCHEMA = "part int, seq long, doc_ids array<long>, n_tokens array<long>, payload binary"
 

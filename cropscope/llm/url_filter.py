@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropscope.llm.work import new_folder, written
+
 ORDER = 3
 _KEPT_SYMBOLS = "abcdefghijklmnopqrstuvwxyz./-_?=&%#:0"
 SYMBOLS = len(_KEPT_SYMBOLS) + 3  # with any other character, the start and the end
@@ -59,23 +61,25 @@ def _grams(folded: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(folded) - ORDER), lambda k: F.substring(folded, k, ORDER + 1))
 
 
-def _smoothed(counts: DataFrame, n: str) -> DataFrame:
-    """Log probability of every gram's last character under one model; ``n`` holds the gram's count."""
+def _smoothed(counts: DataFrame) -> DataFrame:
+    """Probability of every gram's last character, as ``allowed`` and ``blocked``, from its counts in both models."""
     levels = None
     for order in range(ORDER + 1):
-        gram = F.substring("gram", ORDER + 1 - order, order + 1)
-        seen = counts.groupBy(gram.alias("g")).agg(F.sum(n).alias("n"))
-        context = F.expr(f"substring(g, 1, {order})")
-        totals = seen.groupBy(context.alias("c")).agg(F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("kinds"))
-        level = seen.withColumn("c", context).join(totals, "c")
-        shorter = F.lit(1 / SYMBOLS)
+        seen = counts.groupBy(F.substring("gram", ORDER + 1 - order, order + 1).alias("g")) \
+            .agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
+        seen = seen.withColumn("c", F.substring("g", 1, order))
+        totals = seen.groupBy("c").agg(*(f(name, kind) for name in ("allowed", "blocked") for f, kind in (
+            (lambda n, k: F.sum(n).alias(f"{n}_{k}"), "total"), (lambda n, k: F.count_if(F.col(n) > 0).alias(f"{n}_{k}"), "kinds"))))
+        level = seen.join(totals, "c")
         if levels is not None:
-            level = level.withColumn("s", F.expr("substring(g, 2)")).join(levels, "s")
-            shorter = F.col("p_shorter")
-        weight = F.greatest(F.col("kinds"), F.lit(1))
-        p = (F.col("n") + weight * shorter) / (F.col("total") + weight)
-        levels = level.select(F.col("g").alias("s"), p.alias("p_shorter"))
-    return levels.select(F.col("s").alias("gram"), F.log("p_shorter").alias("log_p"))
+            level = level.withColumn("s", F.substring("g", 2, order)).join(levels, "s")
+        columns = []
+        for name in ("allowed", "blocked"):
+            shorter = F.lit(1 / SYMBOLS) if levels is None else F.col(f"{name}_shorter")
+            weight = F.greatest(F.col(f"{name}_kinds"), F.lit(1))
+            columns.append(((F.col(name) + weight * shorter) / (F.col(f"{name}_total") + weight)).alias(f"{name}_shorter"))
+        levels = level.select(F.col("g").alias("s"), *columns)
+    return levels.select(F.col("s").alias("gram"), F.col("allowed_shorter").alias("allowed"), F.col("blocked_shorter").alias("blocked"))
 
 
 def train(urls: DataFrame) -> DataFrame:
@@ -87,8 +91,9 @@ def train(urls: DataFrame) -> DataFrame:
     grams = urls.where("url is not null").select("verdict", F.explode(_grams(_folded(F.col("url")))).alias("gram"))
     counts = grams.groupBy("gram").agg(F.count_if(F.col("verdict") == "allow").alias("allowed"),
                                        F.count_if(F.col("verdict") == "block").alias("blocked"))
-    allowed, blocked = _smoothed(counts, "allowed"), _smoothed(counts, "blocked")
-    return allowed.join(blocked.withColumnRenamed("log_p", "log_q"), "gram").select("gram", (F.col("log_p") - F.col("log_q")).alias("gain"))
+    work = new_folder(urls.sparkSession, "url-model")
+    smoothed = _smoothed(written(counts, f"{work}/counts"))
+    return written(smoothed.select("gram", (F.log("allowed") - F.log("blocked")).alias("gain")), f"{work}/gains")
 
 
 def score(urls: DataFrame, model: DataFrame) -> DataFrame:
@@ -121,7 +126,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], url_col: str = "
     host, path = host_of(pages[url_col]), path_of(pages[url_col])
     rule = longest_rule(host, path, rules)
     urls = pages.select(pages[url_col].alias("url"), rule["verdict"].alias("verdict"))
-    scored = score(urls, train(urls).persist()).persist()
+    scored = written(score(urls, train(urls)), new_folder(pages.sparkSession, "url-scores"))
     threshold = calibrate(scored)
     values = scored.select(F.col("url").alias("_scored_url"), F.col("score").alias("_url_score"))
     mean = F.coalesce(F.col("_url_score"), F.lit(0.0))
