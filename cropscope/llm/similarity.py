@@ -13,8 +13,8 @@ is at least 3/4. No link is missed:
   lines, which say nothing about whole documents, thus bring few documents together.
 * Candidates are first held against short sketches, then against the whole texts.
 
-Copies within a task are reduced to one before the shuffle. Within a segment every
-document is compared with one pivot. After linked documents are grouped, only
+Equal sets count as one text, and a task sends its keys once. Within a segment every
+text is compared with one pivot. After linked documents are grouped, only
 those outside a segment's main group are compared with the others, so a large group of
 near copies is never expanded into all its pairs.
 
@@ -41,7 +41,6 @@ SHINGLE_WORDS = 5
 SKETCH_BITS = 1024
 BUCKET_BITS = 20
 _BUCKET = np.uint64((1 << BUCKET_BITS) - 1)
-_SIGNATURE = "doc_id long, n_shingles long, same_as long, sketch array<long>, segments array<long>"
 
 
 def shingle_sets(s: TextSlice) -> list[np.ndarray]:
@@ -104,25 +103,35 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], level: np.ndarray) -> Iterator[pa.RecordBatch]:
-    seen: dict[tuple[int, int, int], int] = {}
-    empty = np.zeros(0, dtype=np.int64)
+def _fingerprint(shingles: np.ndarray) -> int:
+    """One 64-bit number for a whole set; equal sets are one text from here on."""
+    both = mix(shingles.sum(keepdims=True, dtype=np.uint64)) + np.bitwise_xor.reduce(mix(shingles))
+    return int(both.view(np.int64)[0])
+
+
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        doc_ids = batch.column(0).to_pylist()
         for s in text_slices(batch.column(1), fold_case=True):
-            sizes, same, sketches, segments = [], [], [], []
-            for doc_id, shingles in zip(doc_ids[s.first :], shingle_sets(s)):
-                whole = (len(shingles), int(shingles.sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(mix(shingles))))
-                first = seen.setdefault(whole, doc_id) if len(shingles) else doc_id
-                new = first == doc_id and len(shingles)
-                sizes.append(len(shingles))
-                same.append(None if first == doc_id else first)
-                sketches.append(_sketch(shingles) if new else empty)
-                segments.append(segment_keys(shingles, level).view(np.int64) if new else empty)
-            lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, x)], dtype=np.int32), np.concatenate(x)) for x in (sketches, segments)]
+            sets = shingle_sets(s)
+            sketches = [_sketch(x) for x in sets]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids[s.first : s.first + s.n], pa.int64()), pa.array(sizes, pa.int64()), pa.array(same, pa.int64()), *lists],
-                ["doc_id", "n_shingles", "same_as", "sketch", "segments"])
+                [batch.column(0)[s.first : s.first + s.n], pa.array([len(x) for x in sets], pa.int64()),
+                 pa.array([_fingerprint(x) if len(x) else None for x in sets], pa.int64()),
+                 pa.ListArray.from_arrays(np.arange(s.n + 1, dtype=np.int32) * len(sketches[0]), np.concatenate(sketches))],
+                ["doc_id", "n_shingles", "id", "sketch"])
+
+
+def _keys(batches: Iterator[pa.RecordBatch], level: np.ndarray) -> Iterator[pa.RecordBatch]:
+    seen: set[int] = set()
+    for batch in batches:
+        for s in text_slices(batch.column(0), fold_case=True):
+            keys, ids = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+            for shingles in shingle_sets(s):
+                if len(shingles) and (own := _fingerprint(shingles)) not in seen:
+                    seen.add(own)
+                    keys.append(segment_keys(shingles, level))
+                    ids.append(np.full(len(keys[-1]), own))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "id"])
 
 
 @arrow_udf(T.BooleanType())
@@ -153,38 +162,40 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     work = new_folder(docs.sparkSession, "near-duplicates")
     docs = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
     level = common_shingles(docs.select("text"))
-    signatures = written(docs.mapInArrow(lambda batches: _signatures(batches, level), _SIGNATURE), f"{work}/signatures")
+    known = written(docs.mapInArrow(_summaries, "doc_id long, n_shingles long, id long, sketch array<long>"), f"{work}/documents")
 
-    keys = signatures.select(F.explode("segments").alias("key"), "doc_id")
     bucket = Window.partitionBy("key")
-    keys = keys.select("key", "doc_id", F.min("doc_id").over(bucket).alias("pivot"), F.max("doc_id").over(bucket).alias("last"))
-    shared = written(keys.where("pivot <> last").select("key", "doc_id", "pivot"), f"{work}/shared")
-    texts = written(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), f"{work}/texts")
-    sketches = signatures.select("doc_id", "n_shingles", "sketch").join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        near = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id")).join(sketches.alias("y"), F.col("b") == F.col("y.doc_id")) \
-            .where(_can_link("x", "y")).select("a", "b")
-        return near.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b") \
-            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a") \
-            .where(_similar("text_a", "text_b")).select("a", "b")
-
-    same = signatures.where("same_as is not null").select(F.col("doc_id").alias("a"), F.col("same_as").alias("b"))
-    to_pivot = shared.where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = written(verified(to_pivot), f"{work}/links")
-
-    groups = connected_components(links)
-    members = shared.join(groups, shared["doc_id"] == groups["id"], "left") \
-        .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    keys = docs.select("text").mapInArrow(lambda batches: _keys(batches, level), "key long, id long") \
+        .select("key", "id", F.min("id").over(bucket).alias("pivot"), F.max("id").over(bucket).alias("last"))
+    shared = written(keys.where("pivot <> last").select("key", "id", "pivot").distinct(), f"{work}/shared")
+    texts = known.join(shared.select("id").distinct(), "id", "left_semi") \
+        .groupBy("id").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("t")).select("id", "t.*")
+    texts = written(texts.join(docs, "doc_id"), f"{work}/texts")
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        sketches = texts.select("id", "n_shingles", "sketch")
+        near = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.id")).join(sketches.alias("y"), F.col("b") == F.col("y.id"))
+        near = written(near.where(_can_link("x", "y")).select("a", "b"), f"{work}/{name}-near")
+        near = near.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b") \
+            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        return written(near.where(_similar("text_a", "text_b")).select("a", "b"), f"{work}/{name}-links")
+
+    to_pivot = shared.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    links = verified(to_pivot, "pivot")
+
+    members = shared.join(connected_components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     sizes = members.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    members = members.join(mixed.select("key", F.col("main.component").alias("main")), "key")
-    outside = members.where("component <> main").select("key", F.col("doc_id").alias("x"), F.col("component").alias("c"))
-    left = outside.join(members, "key").where("c <> component").select(
-        F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct().join(to_pivot, ["a", "b"], "left_anti")
-    groups = connected_components(links.unionByName(verified(left)).unionByName(same))
-    return signatures.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")).join(groups, F.col("doc_id") == F.col("id"), "left") \
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    members = written(members.join(mixed.select("key", F.col("main.component").alias("main")), "key"), f"{work}/mixed")
+    outside = members.where("component <> main").select("key", F.col("id").alias("x"), F.col("component").alias("c"))
+    left = outside.join(members, "key").where("c <> component").select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")) \
+        .distinct().join(to_pivot, ["a", "b"], "left_anti")
+    groups = connected_components(links.unionByName(verified(left, "outside")))
+
+    found = known.select("doc_id", "n_shingles", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    smallest = found.where("id is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    return found.join(smallest, "component", "left").groupBy("doc_id") \
+        .agg(F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("smallest", "doc_id")).alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
