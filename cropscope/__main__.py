@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import sys
 
 from cropscope.plans import queries
@@ -45,7 +46,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from cropscope.session import build_session
     active = SparkSession.getActiveSession()
-    spark = active or build_session(master=args.master or "local[*]")
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ  # set by spark-submit
+    spark = active or build_session(master=args.master or (None if submitted else "local[*]"))
     result = names[args.query](spark, args.data_dir)
     if args.out:
         writer = result.write.mode("errorifexists").format(args.format)

@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 from cropscope.functions.text import trim_space
 
 
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_double(col: Column) -> Column:
-    """Text to double after trimming white space; NULL for empty or non-numeric text."""
-    return trim_space(col).try_cast("double")
+    """Text to double after trimming white space; NULL for empty or non-numeric text.
+
+    A cast alone would also take ``NaN``, ``Infinity`` and ``1.5d``.
+    """
+    text = trim_space(col)
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -33,6 +40,21 @@ def clamp(col: Column, low: float = -1.0, high: float = 1.0) -> Column:
     return F.when(col.isNull(), None).otherwise(F.least(F.greatest(col, F.lit(low)), F.lit(high)))
 
 
+def varies(x: Column, beside: Column | None = None) -> Column:
+    """Whether ``x`` has two different values, as an aggregate over rows where ``beside`` is not NULL.
+
+    A computed spread cannot tell: merging partial sums leaves a constant
+    series with a tiny spread above zero.
+    """
+    seen = x if beside is None else F.when(beside.isNotNull(), x)
+    return F.coalesce(F.min(seen) < F.max(seen), F.lit(False))
+
+
+def spread_or_zero(spread: Column, x: Column, beside: Column | None = None) -> Column:
+    """The aggregate ``spread`` of ``x`` (a deviation or centred sum), exactly 0 where ``x`` is constant."""
+    return F.when(varies(x, beside) | spread.isNull(), spread).otherwise(F.lit(0.0))
+
+
 def pearson(y: Column, x: Column) -> Column:
     """Pearson correlation as an aggregate, NULL when undefined.
 
@@ -40,7 +62,8 @@ def pearson(y: Column, x: Column) -> Column:
     pass, numerically stable, and NULL (not an error) for one row or a
     constant variable. Rounding can push |r| a hair past 1, so it is clamped.
     """
-    return clamp(F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))))
+    r = clamp(F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))))
+    return F.when(varies(x, y) & varies(y, x), r)
 
 
 def round_tenth(col: Column) -> Column:

@@ -103,47 +103,27 @@ def classify_production_rows(crop_elements: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", reason).drop("is_latest", "usable")
 
 
-def production_from_classified(classified: DataFrame) -> DataFrame:
-    """The cleaned production table from ``classify_production_rows``: its kept rows, one per element.
-
-    The classified rows are already partitioned and sorted by (area_code,
-    item_code, year), so this aggregation needs no further shuffle.
-    """
-    kept = classified.where(F.col("reason") == "kept")
-    code = F.col("element_code")
-    value = parse_double(F.col("value"))
-    per_key = kept.groupBy(*ELEMENT_KEY).agg(
-        F.max(F.when(code == schemas.AREA_HARVESTED, value)).alias("area_harvested"),
-        F.max(F.when(code == schemas.YIELD, value)).alias("yield"),
-        F.max(F.when(code == schemas.PRODUCTION, value)).alias("production"),
-        F.max(F.when(code == schemas.PRODUCTION, F.col("area"))).alias("_area"),
-        F.max(F.when(code == schemas.PRODUCTION, F.col("item"))).alias("_item"))
-    return per_key.select(
-        F.col("area_code").alias("country_code"), production_name(F.col("_area")).alias("country"),
-        F.col("item_code").alias("crop_code"), production_name(F.col("_item")).alias("crop"),
-        "year", "area_harvested", "yield", "production")
-
-
 def expand_reasons(classified: DataFrame, chunk: int = 100_000) -> DataFrame:
     """One row per raw row: the copies of a distinct row become 'repeat' rows.
 
-    A distinct row with more than ``chunk`` copies is first cut into chunks
-    that are spread over tasks, so no single task writes a huge copy group.
+    Every distinct row is cut into chunks of copies, and chunks are spread
+    over tasks, so no single task writes a huge copy group.
     """
-    small = classified.where(F.col("copies") <= chunk).withColumn("_first", F.lit(1))
-    large = classified.where(F.col("copies") > chunk)
-    n_chunks = F.ceil(F.col("copies") / F.lit(chunk)).cast("int")
-    chunked = (large.select("*", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk"))
-               .repartition(F.xxhash64(*classified.columns, "_chunk"))
-               .withColumns({"_first": F.col("_chunk") * F.lit(chunk) + 1,
-                             "copies": F.least(F.lit(chunk), F.col("copies") - F.col("_chunk") * F.lit(chunk))})
-               .drop("_chunk"))
-    parts = small.unionByName(chunked)
-    copy_no = F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("copies").cast("int") - 1))
-    rows = parts.select("*", copy_no.alias("copy_no"))
+    last_chunk = F.floor((F.col("copies") - 1) / F.lit(chunk)).cast("int")
+    chunks = (classified.select("*", F.explode(F.sequence(F.lit(0), last_chunk)).alias("_chunk"))
+              .repartition(F.xxhash64(*classified.columns, "_chunk")))
+    first = F.col("_chunk").cast("long") * F.lit(chunk) + 1
+    copy_no = F.explode(F.sequence(first, F.least(F.col("copies"), first + F.lit(chunk - 1))))
+    rows = chunks.select("*", copy_no.alias("copy_no"))
     reason = F.when((F.col("copy_no") > 1) & (F.col("reason") != "other_element"), "repeat") \
         .otherwise(F.col("reason"))
-    return rows.withColumn("reason", reason).drop("copies", "copy_no", "_first")
+    return rows.withColumn("reason", reason).drop("copies", "copy_no", "_chunk")
+
+
+def rejected_rows(classified: DataFrame) -> DataFrame:
+    """Every raw row that does not reach the cleaned table, with its reason."""
+    touched = classified.where((F.col("reason") != "kept") | (F.col("copies") > 1))
+    return expand_reasons(touched).where(F.col("reason") != "kept")
 
 
 def reason_counts(classified: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropscope.functions.numeric import parse_double, spread_or_zero
 from cropscope.functions.text import trim_space
 
 MEASURES = ("precipitation", "temperature")
@@ -30,7 +31,7 @@ def line_fields() -> dict:
     parts = F.split(trim_space(F.col("line")), ",", -1)
     well_formed = F.size(parts) == 2
     year = F.when(well_formed & F.get(parts, 0).rlike(r"^[+-]?[0-9]+$"), F.get(parts, 0).try_cast("int"))
-    value = F.when(well_formed, F.get(parts, 1).try_cast("double"))
+    value = F.when(well_formed, parse_double(F.get(parts, 1)))
     return {"year": year, "value": value}
 
 
@@ -77,7 +78,7 @@ def climate_anomalies(climate: DataFrame) -> DataFrame:
     """
     stats = climate.groupBy("measure", "iso3").agg(
         F.count(F.lit(1)).alias("n_values"), F.avg("value").alias("area_mean"),
-        F.stddev_samp("value").alias("area_stddev"))
+        spread_or_zero(F.stddev_samp("value"), F.col("value")).alias("area_stddev"))
     anomaly = F.col("value") - F.col("area_mean")
     return (climate.join(stats, ["measure", "iso3"])
             .select("measure", "iso3", "year", "value", "n_values", "area_mean", "area_stddev",

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cropscope.functions.numeric import pearson, ratio
+from cropscope.functions.numeric import pearson, ratio, spread_or_zero
 from cropscope.operators.change import CHANGES_CTE
 from cropscope.session import shared_dir
 
@@ -44,7 +44,7 @@ def fit_line(rows: DataFrame, y: str, x: str) -> DataFrame:
     A constant x (one row included) gives coefficient 0 and intercept mean(y).
     """
     sums = rows.groupBy(*SERIES).agg(F.regr_sxy(F.col(y), F.col(x)).alias("sxy"),
-                                     F.regr_sxx(F.col(y), F.col(x)).alias("sxx"),
+                                     spread_or_zero(F.regr_sxx(F.col(y), F.col(x)), F.col(x), F.col(y)).alias("sxx"),
                                      F.avg(x).alias("mx"), F.avg(y).alias("my"))
     coefficient = F.when(F.col("sxx") > 0, ratio(F.col("sxy"), F.col("sxx"))).otherwise(F.lit(0.0))
     fitted = sums.withColumn("coefficient", coefficient)
@@ -60,7 +60,8 @@ def fit_plane(rows: DataFrame, y: str, x1: str, x2: str, det_tol: float = 1e-12)
     """
     Y, X1, X2 = F.col(y), F.col(x1), F.col(x2)
     s = rows.groupBy(*SERIES).agg(
-        F.regr_sxx(Y, X1).alias("s11"), F.regr_sxx(Y, X2).alias("s22"), F.regr_sxy(X2, X1).alias("s12"),
+        spread_or_zero(F.regr_sxx(Y, X1), X1, Y).alias("s11"), spread_or_zero(F.regr_sxx(Y, X2), X2, Y).alias("s22"),
+        F.regr_sxy(X2, X1).alias("s12"),
         F.regr_sxy(Y, X1).alias("s1y"), F.regr_sxy(Y, X2).alias("s2y"),
         F.avg(x1).alias("m1"), F.avg(x2).alias("m2"), F.avg(y).alias("my"))
     s11, s22, s12, s1y, s2y = (F.col(c) for c in ("s11", "s22", "s12", "s1y", "s2y"))
@@ -137,9 +138,10 @@ def _exact_sum(col: Column) -> Column:
     Each value is held as a DECIMAL(38,18) (18 decimal places, magnitudes
     below 1e20); decimal addition is exact and associative, so partitioning
     and merge order cannot change the result, which is rounded back to
-    double once. A sum beyond that range becomes NULL rather than wrong.
+    double once. A series with larger values is summed as doubles.
     """
-    return F.try_sum(col.cast(EXACT_SUM)).cast("double")
+    exact = F.try_sum(col.try_cast(EXACT_SUM)).cast("double")
+    return F.coalesce(F.when(F.max(F.abs(col)) < F.lit(1e20), exact), F.sum(col))
 
 
 def design_sums(rows: DataFrame, y: str, features: tuple[str, ...]) -> DataFrame:
@@ -175,6 +177,8 @@ def _step_norms(k: int, n_total: float, step: float, iterations: int):
                     d2[t - 1] += np.sum((new - w) ** 2)
                     w2[t - 1] += np.sum(new ** 2)
                     w = new
+        # Overflow counts as infinite; NaN would leave as NULL and drop out of the sum.
+        d2, w2 = (np.nan_to_num(x, nan=np.inf, posinf=np.inf) for x in (d2, w2))
         yield pd.DataFrame({"step": np.arange(1, iterations + 1, dtype="int32"), "d2": d2, "w2": w2})
     return run
 
@@ -272,7 +276,7 @@ def fit_elastic_net(rows: DataFrame, y: str, x1: str, x2: str, reg: float = 0.3,
     linear solve, checked in a fixed order.
     """
     s = rows.groupBy(*SERIES).agg(
-        F.stddev_pop(y).alias("sy"), F.stddev_pop(x1).alias("s1"), F.stddev_pop(x2).alias("s2"),
+        *(spread_or_zero(F.stddev_pop(name), F.col(name)).alias(alias) for name, alias in ((y, "sy"), (x1, "s1"), (x2, "s2"))),
         pearson(F.col(y), F.col(x1)).alias("r1"), pearson(F.col(y), F.col(x2)).alias("r2"),
         pearson(F.col(x1), F.col(x2)).alias("c"),
         F.avg(y).alias("my"), F.avg(x1).alias("m1"), F.avg(x2).alias("m2"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropscope.functions.numeric import floor_bin, pearson, ratio
+from cropscope.functions.numeric import floor_bin, pearson, ratio, spread_or_zero
 from cropscope.operators.change import CHANGES_CTE
 from cropscope.operators.panel import PANEL_CTE
 
@@ -176,7 +176,7 @@ def yield_trend(panel: DataFrame) -> DataFrame:
     sums = panel.groupBy("country", "crop").agg(
         F.count(F.lit(1)).alias("n"),
         F.regr_sxy(F.col("yield"), F.col("year")).alias("_sxy"),
-        F.regr_sxx(F.col("yield"), F.col("year")).alias("_sxx"),
+        spread_or_zero(F.regr_sxx(F.col("yield"), F.col("year")), F.col("year"), F.col("yield")).alias("_sxx"),
         F.avg("year").alias("_my"), F.avg("yield").alias("_mv"))
     slope = F.when(F.col("_sxx") > 0, ratio(F.col("_sxy"), F.col("_sxx"))).otherwise(F.lit(0.0))
     return sums.withColumn("slope", slope).select(
@@ -209,7 +209,7 @@ def yield_by_weather_band(panel: DataFrame, threshold: float = 2.0) -> DataFrame
     weather = (panel.select("country", "year", "precipitation", "temperature").distinct()
                .select("country", F.inline(measures)).where(F.col("value").isNotNull()))
     record = weather.groupBy("country", "measure").agg(
-        F.avg("value").alias("_mean"), F.stddev_samp("value").alias("_sd"))
+        F.avg("value").alias("_mean"), spread_or_zero(F.stddev_samp("value"), F.col("value")).alias("_sd"))
     series = panel.groupBy("country", "crop").agg(F.avg("yield").alias("_series_yield"))
     rows = (panel.select("country", "crop", "yield", F.inline(measures))
             .where(F.col("value").isNotNull())

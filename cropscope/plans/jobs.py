@@ -16,30 +16,12 @@ from pyspark.sql import types as T
 from cropscope.operators import change, clean, climate, panel, rank, regression, stats
 from cropscope.plans.store import TableStore
 from cropscope.sources.raw import RawInputs
+from cropscope.sources.sinks import TEXT_AS_IS
 
 RESULT_TABLES = ("panel", "countries", "crops", "changes", "changes_clean", "top_yield", "top10_yield",
                  "top_production", "top10_production", "total_yield", "total_production", "yield_correlation",
                  "yield_heatmap", "weather", "price_model", "yield_model")
 
-# Saved panel and change tables are bucketed by series: the models, scores and
-# views that read them group and join on (country, crop).
-SERIES = ("country", "crop")
-
-
-def series_bucketing(rows: DataFrame, keys: tuple[str, ...], buckets: int) -> tuple[str, ...]:
-    """The bucket columns to use, or none when one series would dominate a bucket.
-
-    A bucketed table is read one task per bucket, and adaptive execution cannot
-    split a skewed bucket. Bucketing is therefore used only while the largest
-    series holds no more rows than an average bucket; otherwise the readers
-    shuffle, and their partial aggregation spreads a hot series over tasks.
-    """
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    largest, total = sizes.agg(F.max("_n"), F.sum("_n")).first()
-    if not total or largest * buckets > total:
-        return ()
-    return SERIES
-
 _COUNTS = T.StructType([T.StructField("table", T.StringType()), T.StructField("rows", T.LongType())])
 
 
@@ -50,22 +32,23 @@ def _counts(spark: SparkSession, written: dict[str, int]) -> DataFrame:
 # Cleaning stages ----------------------------------------------------------
 
 def clean_production_job(store: TableStore, raw: RawInputs) -> dict[str, int]:
-    """Write ``production``, ``production_quarantine`` (rejected raw rows with their reason)
-    and ``production_reasons`` (raw rows per reason).
+    """Write the cleaned table ``production``."""
+    return {"production": store.write("production", clean.clean_production(raw.crop_elements))}
+
 
-    All three come from one classification of the raw rows, kept in memory
-    and on disk while they are written; a lost block is recomputed from the
-    raw scan.
+def quarantine_production_job(store: TableStore, raw: RawInputs) -> dict[str, int]:
+    """Write ``production_quarantine`` (rejected raw rows with their reason) and
+    ``production_reasons`` (raw rows per reason) from one classification of the raw rows.
+
+    The classification is kept in memory and on disk while both are written;
+    a lost block is recomputed from the raw scan.
     """
     classified = clean.classify_production_rows(raw.crop_elements).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        written = {"production": store.write("production", clean.production_from_classified(classified))}
-        rejected = clean.expand_reasons(classified).where(F.col("reason") != "kept")
-        written["production_quarantine"] = store.write("production_quarantine", rejected)
-        written["production_reasons"] = store.write("production_reasons", clean.reason_counts(classified))
+        return {"production_quarantine": store.write("production_quarantine", clean.rejected_rows(classified)),
+                "production_reasons": store.write("production_reasons", clean.reason_counts(classified))}
     finally:
         classified.unpersist()
-    return written
 
 
 def clean_prices_job(store: TableStore, raw: RawInputs) -> dict[str, int]:
@@ -94,10 +77,8 @@ def saved_climate(store: TableStore) -> DataFrame:
 def panel_job(store: TableStore, area_codes: DataFrame) -> dict[str, int]:
     """Join the saved cleaned inputs into ``panel``; write ``countries`` and ``crops`` from it."""
     production = store.read("production")
-    buckets = store.default_buckets()
-    bucket_by = series_bucketing(production, ("country_code", "crop_code"), buckets)
     built = panel.build_panel(production, store.read("prices"), area_codes, saved_climate(store))
-    written = {"panel": store.write("panel", built, bucket_by=bucket_by, buckets=buckets)}
+    written = {"panel": store.write("panel", built)}
     saved = store.read("panel")
     written["countries"] = store.write("countries", panel.distinct_countries(saved))
     written["crops"] = store.write("crops", panel.distinct_crops(saved))
@@ -106,15 +87,10 @@ def panel_job(store: TableStore, area_codes: DataFrame) -> dict[str, int]:
 
 def price_change_job(store: TableStore) -> dict[str, int]:
     """From the saved panel: ``changes`` and ``changes_clean`` (abnormal country-years removed)."""
-    saved_panel = store.read("panel")
-    buckets = store.default_buckets()
-    bucket_by = series_bucketing(saved_panel, SERIES, buckets)
-    changes = change.yoy_change(saved_panel)
-    written = {"changes": store.write("changes", changes, bucket_by=bucket_by, buckets=buckets)}
+    written = {"changes": store.write("changes", change.yoy_change(store.read("panel")))}
     saved = store.read("changes")
     normal = change.normal_periods(change.abnormal_period_counts(change.flag_extreme_changes(saved)))
-    written["changes_clean"] = store.write("changes_clean", change.drop_abnormal_periods(saved, normal),
-                                           bucket_by=bucket_by, buckets=buckets)
+    written["changes_clean"] = store.write("changes_clean", change.drop_abnormal_periods(saved, normal))
     return written
 
 
@@ -183,10 +159,8 @@ def export_csv(store: TableStore, name: str, folder: str) -> int:
     headers = [f"{name}.{column}".lower() for column in table.columns]
     target = f"{folder.rstrip('/')}/{name}"
     (table.toDF(*headers).write.mode("errorifexists")
-     .option("header", True).option("encoding", "UTF-8").option("quote", '"').option("escape", '"')
-     .csv(target))
-    return store.spark.read.option("header", True).option("escape", '"').option("multiLine", True) \
-        .csv(target).count()
+     .options(**TEXT_AS_IS, header=True, encoding="UTF-8").csv(target))
+    return store.spark.read.options(**TEXT_AS_IS, header=True, multiLine=True).csv(target).count()
 
 
 def export_dashboard_csv(store: TableStore, folder: str, tables=RESULT_TABLES) -> DataFrame:

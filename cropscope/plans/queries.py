@@ -318,8 +318,7 @@ def climate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 # store in the session's shared folder.
 
 RAW_TABLES = ("crop_elements", "price_current", "price_archive", "climate_lines", "area_codes")
-CLEANED_TABLES = ("production", "production_quarantine", "production_reasons", "prices", "precipitation",
-                  "temperature", "climate_quarantine")
+CLEANED_TABLES = ("production", "prices", "precipitation", "temperature", "climate_quarantine")
 PANEL_TABLES = ("panel", "countries", "crops")
 
 
@@ -346,26 +345,26 @@ def _panel_store(spark: SparkSession, data_dir: str) -> TableStore:
 
 
 def clean_production_saved(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore(spark)
-    jobs.clean_production_job(store, RawInputs.load(spark, data_dir))
+    store, raw = _store(spark, data_dir)
+    jobs.clean_production_job(store, raw)
     return store.read("production")
 
 
 def quarantine_production_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore(spark)
-    jobs.clean_production_job(store, RawInputs.load(spark, data_dir))
+    store, raw = _store(spark, data_dir)
+    jobs.quarantine_production_job(store, raw)
     return store.read("production_reasons")
 
 
 def clean_prices_saved(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore(spark)
-    jobs.clean_prices_job(store, RawInputs.load(spark, data_dir))
+    store, raw = _store(spark, data_dir)
+    jobs.clean_prices_job(store, raw)
     return store.read("prices")
 
 
 def clean_climate_saved(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore(spark)
-    jobs.clean_climate_job(store, RawInputs.load(spark, data_dir))
+    store, raw = _store(spark, data_dir)
+    jobs.clean_climate_job(store, raw)
     return jobs.saved_climate(store)
 
 
@@ -442,7 +441,7 @@ def climate_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def production_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw production row that does not reach the cleaned table, with its reason."""
     classified = clean.classify_production_rows(Study(spark, data_dir).raw.crop_elements)
-    return clean.expand_reasons(classified).where(F.col("reason") != "kept")
+    return clean.rejected_rows(classified)
 
 
 def price_currency_jumps(spark: SparkSession, data_dir: str, factor: float = 100.0) -> DataFrame:

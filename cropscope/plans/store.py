@@ -31,10 +31,6 @@ class TableStore:
         self.inputs_tag: str | None = None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_{database}'")
 
-    def default_buckets(self) -> int:
-        """Bucket count for bucketed tables: the session's shuffle partition count."""
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
@@ -43,35 +39,32 @@ class TableStore:
         self._writes += 1
         return f"{self.root}/{name}/{self.run_id}-{self._writes:04d}"
 
-    def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (),
-              bucket_by: tuple[str, ...] = (), buckets: int | None = None) -> int:
-        """Write ``df`` as a new version of table ``name``, publish it, return its row count.
+    def write(self, name: str, df: DataFrame) -> int:
+        """Write ``df`` as a new version of table ``name``, publish it, return its row count."""
+        location = self.path(name)
+        df.write.mode("errorifexists").parquet(location)
+        self.publish(name, location)
+        return self.read(name).count()
+
+    def publish(self, name: str, location: str) -> None:
+        """Point table ``name`` at the files in ``location``.
 
-        ``bucket_by`` hash-buckets (and sorts) the files by those columns, so
-        later aggregations and joins on them read co-partitioned data without
-        a shuffle. The bucketed version is written under a staging name and
-        renamed into place once complete.
+        A table that keeps its columns is switched in one step, so readers always
+        find a complete version. Only a change of columns replaces the table itself.
         """
-        location = self.path(name)
-        if bucket_by:
-            count = buckets or self.default_buckets()
-            staging = f"{name}__{self.run_id.replace('-', '_')}_{self._writes}"
-            (df.write.mode("errorifexists").bucketBy(count, *bucket_by).sortBy(*bucket_by)
-             .option("path", location).saveAsTable(self.qualified(staging)))
+        columns = self.spark.read.parquet(location).schema
+        if self.exists(name) and self.read(name).schema == columns:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(self.qualified(name))
+        else:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(name)}")
-            self._tag(name)
-            return self.read(name).count()
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(location)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.catalog.createTable(self.qualified(name), path=location, source="parquet")
-        if partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
+            self.spark.catalog.createTable(self.qualified(name), path=location, source="parquet")
         self._tag(name)
-        return self.read(name).count()
+
+    def rename(self, written: str, name: str) -> None:
+        """Publish the current files of table ``written`` as table ``name``."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(written)}")
+        self.publish(name, details.where("col_name = 'Location'").first()["data_type"])
 
     def _tag(self, name: str) -> None:
         if self.inputs_tag is not None:

@@ -68,15 +68,23 @@ def merge_into_panel(store: TableStore, crop_elements: DataFrame, price_current:
                .distinct())
 
     old_production = clean.production_from_latest(old_state).join(touched, CODE_KEY, "left_semi")
-    store.write("element_state", state)
-    store.write("price_rows", prices)
-    new_production = clean.production_from_latest(store.read("element_state")).join(touched, CODE_KEY, "left_semi")
+    store.write("element_state_next", state)
+    store.write("price_rows_next", prices)
+    production = clean.production_from_latest(store.read("element_state_next"))
+    new_production = production.join(touched, CODE_KEY, "left_semi")
 
     lookup = area_codes.select(F.col("faostat").alias("country_code"), F.col("short_name").alias("country"))
     names = (old_production.select("country_code", "crop", "year")
              .unionByName(new_production.select("country_code", "crop", "year"))
              .join(lookup, "country_code").select(*PANEL_KEY).distinct())
-    rebuilt = panel.build_panel(new_production, store.read("price_rows").join(touched, CODE_KEY, "left_semi"),
-                                area_codes, climate)
+    # Several codes can share a cleaned name, so rebuild all codes behind the names that are replaced.
+    codes = (production.select(*CODE_KEY, "crop").join(lookup, "country_code").join(names, PANEL_KEY, "left_semi")
+             .select(*CODE_KEY).distinct())
+    rebuilt = panel.build_panel(production.join(codes, CODE_KEY, "left_semi"),
+                                store.read("price_rows_next").join(codes, CODE_KEY, "left_semi"), area_codes, climate)
     kept = store.read("panel").join(names, PANEL_KEY, "left_anti")
-    return store.write("panel", kept.unionByName(rebuilt))
+    rows = store.write("panel", kept.unionByName(rebuilt))
+    # The state moves on last: a merge that stops before this starts over from the old state.
+    store.rename("element_state_next", "element_state")
+    store.rename("price_rows_next", "price_rows")
+    return rows

@@ -18,18 +18,20 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[8]", shuffle_partitions: int | None = None,
                   app_name: str = "cropscope", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    On a cluster pass ``master=None`` and let spark-submit decide; size
-    ``shuffle_partitions`` to the data (about 128 MB of shuffle per partition).
+    On a cluster pass ``master=None`` and let spark-submit decide. Shuffle
+    partitions are set only if given, or to 8 for a local master; size them to
+    the data (about 128 MB of shuffle per partition).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or (master or "").startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

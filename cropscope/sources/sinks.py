@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+# Quotes are doubled; spaces at the edges of a value stay.
+TEXT_AS_IS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_delimited(df: DataFrame, folder: str) -> DataFrame:
     """Write headerless comma-separated part files; return them read back with ``df``'s schema.
 
     Fields holding commas or quotes are quoted, with quotes doubled.
     """
-    df.write.mode("errorifexists").option("quote", '"').option("escape", '"').csv(folder)
-    return df.sparkSession.read.schema(df.schema).option("escape", '"').csv(folder)
+    df.write.mode("errorifexists").options(**TEXT_AS_IS).csv(folder)
+    return df.sparkSession.read.schema(df.schema).options(**TEXT_AS_IS, multiLine=True).csv(folder)
 
 
 def write_json_by_key(df: DataFrame, key: str, folder: str) -> None:

@@ -9,9 +9,13 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
+
 from cropscope import schemas
+from cropscope.functions.numeric import parse_double
 from cropscope.operators import change, clean, climate, panel, rank, regression, stats
 from cropscope.plans import views
+from cropscope.sources import sinks
 
 PANEL_SCHEMA = ("country string, crop string, year int, area_harvested double, yield double, production double, "
                 "producer_price double, precipitation double, temperature double")
@@ -347,3 +351,32 @@ def test_large_copy_groups_expand_in_chunks(spark):
     classified = clean.classify_production_rows(elements_df(spark, rows))
     expanded = clean.expand_reasons(classified, chunk=2).groupBy("reason").count().collect()
     assert {r["reason"]: r["count"] for r in expanded} == {"incomplete": 1, "repeat": 6, "other_element": 3}
+
+
+def test_constant_series_have_no_correlation_and_no_slope_in_any_partitioning(spark):
+    rows = (spark.range(2000 * 20).selectExpr("concat('c', id % 2000) AS country", "'k' AS crop", "cast(id as int) AS year",
+                                              "round((id % 2000) / 100 + 0.07, 2) AS x", "cast(id as double) AS y")
+            .repartition(7))
+    assert stats.series_correlation(rows, "y", "x").count() == 0
+    assert regression.fit_line(rows, "y", "x").where("coefficient <> 0").count() == 0
+    planes = regression.fit_plane(rows.withColumn("x2", F.col("x") * 3), "y", "x", "x2")
+    assert planes.where("coefficient1 <> 0 OR coefficient2 <> 0").count() == 0
+
+
+def test_only_real_numbers_parse(spark):
+    rows = spark.createDataFrame([(" 1.5 ",), ("-2e3",), (".5",), ("NaN",), ("Infinity",), ("1.5d",), ("",), (None,)], "t string")
+    assert [r[0] for r in rows.select(parse_double(F.col("t"))).collect()] == [1.5, -2000.0, 0.5] + [None] * 5
+
+
+def test_delimited_text_keeps_spaces_breaks_quotes_and_accents(spark, tmp_path):
+    rows = [(" North ", 1), ("two\nlines", 2), ('a "b", c', 3), ("Vélmer", 4)]
+    back = sinks.write_delimited(spark.createDataFrame(rows, "name string, n int"), str(tmp_path / "out"))
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == rows
+
+
+def test_descent_survives_an_overflowing_series(spark):
+    rows = [("a", "k", float(i), float(i % 3)) for i in range(20)] + [("b", "k", 1e200 * i, 1e150) for i in range(20)] \
+        + [("c", "k", 1e11 * i, 1e10 * i) for i in range(20)]
+    data = spark.createDataFrame(rows, "country string, crop string, y double, x double").repartition(5)
+    found = {r["country"]: r for r in regression.gradient_descent(data, "y", ("x",), 0.01, 20).collect()}
+    assert set(found) == {"a", "b", "c"} and abs(found["a"]["w0"]) < 100

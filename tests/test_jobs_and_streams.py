@@ -130,7 +130,7 @@ def test_stage_jobs_reuse_upstream_tables_only_while_inputs_are_unchanged(spark,
 
     copy = tempfile.mkdtemp(prefix="inputs-")
     for name in ("crop_elements", "price_current", "price_archive", "climate_lines", "area_codes"):
-        shutil.copy(os.path.join(data_dir, f"{name}.parquet"), os.path.join(copy, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(data_dir, f"{name}.parquet"), os.path.join(copy, f"{name}.parquet"))
     first = {r["table"]: r["rows"] for r in q.yield_ranking_job(spark, copy).collect()}
     again = {r["table"]: r["rows"] for r in q.yield_ranking_job(spark, copy).collect()}
     assert first == again
@@ -143,11 +143,41 @@ def test_stage_jobs_reuse_upstream_tables_only_while_inputs_are_unchanged(spark,
     assert changed["total_yield"] == expected_countries < first["total_yield"]
 
 
-def test_bucketing_is_skipped_when_one_series_dominates(spark):
-    from cropscope.plans.jobs import series_bucketing
-    # Made-up series sizes: an even spread, then one series with a third of all rows.
-    even = spark.createDataFrame([(f"c{i % 20}", "k") for i in range(200)], "country string, crop string")
-    hot = spark.createDataFrame([("hot", "k")] * 100 + [(f"c{i}", "k") for i in range(200)],
-                                "country string, crop string")
-    assert series_bucketing(even, ("country", "crop"), 8) == ("country", "crop")
-    assert series_bucketing(hot, ("country", "crop"), 8) == ()
+def test_panel_files_do_not_multiply_with_partitions(spark, data_dir):
+    from cropscope.plans import queries as q
+
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    copy = tempfile.mkdtemp(prefix="inputs-")
+    for name in ("crop_elements", "price_current", "price_archive", "climate_lines", "area_codes"):
+        spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).write.parquet(os.path.join(copy, f"{name}.parquet"))
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "32")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        assert len(q.panel_saved(spark, copy).inputFiles()) <= 32
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_merge_keeps_crops_whose_names_clean_to_one(spark):
+    import datetime as dt
+
+    from cropscope.plans import upsert
+    from cropscope.plans.store import TableStore
+
+    # Made-up rows: two item codes that differ only by a comma in their name.
+    def rows(code, name, value, day):
+        at = dt.datetime(2001, 1, day)
+        return [(1, "Nolland", code, name, element, "e", 2000, 2000, "u", value, "", at) for element in (5312, 5419, 5510)]
+
+    elements = lambda data: spark.createDataFrame(data, schemas.CROP_ELEMENTS)
+    empty = lambda schema: spark.createDataFrame([], schema)
+    areas = spark.createDataFrame([("Nolland", None, "NOL", 1)], "short_name string, official_name string, iso3 string, faostat long")
+    weather = spark.createDataFrame([("precipitation", "NOL", 2000, 5.0), ("temperature", "NOL", 2000, 6.0)],
+                                    "measure string, iso3 string, year int, value double")
+    store = TableStore(spark, root=tempfile.mkdtemp(prefix="merge-"), database="merge_names")
+    first = rows(1, "Beans, dry", "10", 1) + rows(2, "Beans dry", "20", 1)
+    prices = (empty(schemas.PRICE_CURRENT), empty(schemas.PRICE_ARCHIVE))
+    assert upsert.initial_build(store, elements(first), *prices, areas, weather) == 2
+    assert upsert.merge_into_panel(store, elements(rows(1, "Beans, dry", "30", 2)), *prices, areas, weather, "second") == 2
+    assert sorted(r["yield"] for r in store.read("panel").collect()) == [20.0, 30.0]
