@@ -38,7 +38,6 @@ from cropscope.llm.words import TextSlice, mix, ngram_hash, text_slices
 from cropscope.llm.work import new_folder, written
 
 SHINGLE_WORDS = 5
-SKETCH_BITS = 1024
 BUCKET_BITS = 20
 _BUCKET = np.uint64((1 << BUCKET_BITS) - 1)
 
@@ -99,7 +98,9 @@ def segment_keys(shingles: np.ndarray, level: np.ndarray) -> np.ndarray:
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    flips = np.bincount((shingles >> np.uint64(20) & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+    """The parity sketch folded to a power of two of at least two bits a shingle."""
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length() if len(shingles) else 0)
+    flips = np.bincount((shingles >> np.uint64(20) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -117,7 +118,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[s.first : s.first + s.n], pa.array([len(x) for x in sets], pa.int64()),
                  pa.array([_fingerprint(x) if len(x) else None for x in sets], pa.int64()),
-                 pa.ListArray.from_arrays(np.arange(s.n + 1, dtype=np.int32) * len(sketches[0]), np.concatenate(sketches))],
+                 pa.ListArray.from_arrays(np.cumsum([0, *map(len, sketches)], dtype=np.int32), np.concatenate(sketches))],
                 ["doc_id", "n_shingles", "id", "sketch"])
 
 
@@ -147,8 +148,16 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def _can_link(a: str, b: str) -> Column:
-    """Sizes and short sketches do not rule out a link."""
-    flips = F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    """Sizes and folded sketches do not rule out a link."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+
+    def folded(sketch: str, other: str) -> Column:
+        half = F.size(other)
+        halves = F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), xor)
+        return F.when(F.size(sketch) > half, halves).otherwise(F.col(sketch))
+
+    differing = F.zip_with(folded(f"{a}.sketch", f"{b}.sketch"), folded(f"{b}.sketch", f"{a}.sketch"), xor)
+    flips = F.aggregate(differing, F.lit(0), lambda n, x: n + F.bit_count(x))
     size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     return (4 * size_a >= 3 * size_b) & (4 * size_b >= 3 * size_a) & (7 * flips <= size_a + size_b)
 
@@ -168,17 +177,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys = docs.select("text").mapInArrow(lambda batches: _keys(batches, level), "key long, id long") \
         .select("key", "id", F.min("id").over(bucket).alias("pivot"), F.max("id").over(bucket).alias("last"))
     shared = written(keys.where("pivot <> last").select("key", "id", "pivot").distinct(), f"{work}/shared")
-    texts = known.join(shared.select("id").distinct(), "id", "left_semi") \
+    classes = known.join(shared.select("id").distinct(), "id", "left_semi") \
         .groupBy("id").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("t")).select("id", "t.*")
-    texts = written(texts.join(docs, "doc_id"), f"{work}/texts")
+    classes = written(classes, f"{work}/classes")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        sketches = texts.select("id", "n_shingles", "sketch")
-        near = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.id")).join(sketches.alias("y"), F.col("b") == F.col("y.id"))
+        near = pairs.join(classes.alias("x"), F.col("a") == F.col("x.id")).join(classes.alias("y"), F.col("b") == F.col("y.id"))
         near = written(near.where(_can_link("x", "y")).select("a", "b"), f"{work}/{name}-near")
+        ids = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        # Written, so that Spark knows its size before it chooses how to join the texts.
+        wanted = written(classes.select("id", "doc_id").join(ids, "id", "left_semi"), f"{work}/{name}-wanted")
+        texts = written(docs.join(wanted, "doc_id").select("id", "text"), f"{work}/{name}-texts")
         near = near.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b") \
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        return written(near.where(_similar("text_a", "text_b")).select("a", "b"), f"{work}/{name}-links")
+        return written(near.where(_similar("text_a", "text_b")).select("a", "b").distinct(), f"{work}/{name}-links")
 
     to_pivot = shared.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     links = verified(to_pivot, "pivot")
