@@ -30,6 +30,8 @@ REJECT_AT = 0.3
 WINDOW, STEP = 48, 24
 WORD_ROWS, GRAM_ROWS, EMBED, HIDDEN = 1 << 13, 1 << 15, 8, 8
 EPOCHS, BATCH, RATE, DECAY = 14, 64, 0.01, 1e-5
+# Small samples are read more often, for at least this many steps.
+MIN_STEPS = 500
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
 _LOWER[[9, 10, 11, 12, 13]] = 32
@@ -191,7 +193,7 @@ class Network:
         w, best = Windows(s), np.full(s.n, -np.inf)
         if len(w.doc):
             np.maximum.at(best, w.doc, self.every_logit(w))
-        return 1 / (1 + np.exp(-np.clip(best, -700, None)))
+        return np.where(np.isfinite(best), 1 / (1 + np.exp(-np.clip(best, -700, None))), 0.0)
 
 
 def fit(texts: list[str], labels: list[int]) -> Network:
@@ -200,12 +202,12 @@ def fit(texts: list[str], labels: list[int]) -> Network:
     slices = [(Windows(s), np.array(labels[s.first : s.first + s.n])) for s in text_slices(pa.array(texts, pa.string()))]
     mean = {name: np.zeros_like(value) for name, value in net.p.items()}
     square = {name: np.zeros_like(value) for name, value in net.p.items()}
-    step = 0
-    for epoch in range(EPOCHS):
+    step, epochs = 0, max(EPOCHS, -(-MIN_STEPS * BATCH // max(1, len(texts))))
+    for epoch in range(epochs):
         for w, label in [slices[k] for k in order.permutation(len(slices))]:
             if not len(w.doc):
                 continue
-            if epoch < 2:  # no window stands out yet
+            if epoch < epochs // 7:  # no window stands out yet
                 chosen = order.permutation(len(w.doc))[: 4 * len(label)]
             else:
                 ranked = np.lexsort((-net.every_logit(w), w.doc))
@@ -216,7 +218,7 @@ def fit(texts: list[str], labels: list[int]) -> Network:
                 error = 1 / (1 + np.exp(-net.logits(x, few.at, keep))) - label[few.doc]
                 grads = net.gradients(few, x, (error / len(error)).astype(np.float32), keep)
                 step += 1
-                rate = RATE * min(1, 2 * (1 - epoch / EPOCHS))
+                rate = RATE * min(1, 2 * (1 - epoch / epochs))
                 for name, g in grads.items():
                     g = g + DECAY * net.p[name]
                     mean[name] += 0.1 * (g - mean[name])
