@@ -64,6 +64,11 @@ def fit_plane(rows: DataFrame, y: str, x1: str, x2: str, det_tol: float = 1e-12)
         F.regr_sxy(X2, X1).alias("s12"),
         F.regr_sxy(Y, X1).alias("s1y"), F.regr_sxy(Y, X2).alias("s2y"),
         F.avg(x1).alias("m1"), F.avg(x2).alias("m2"), F.avg(y).alias("my"))
+    return solve_plane(s, *SERIES, det_tol=det_tol)
+
+
+def solve_plane(s: DataFrame, *keep: str | Column, det_tol: float = 1e-12) -> DataFrame:
+    """``keep`` and the plane's coefficients from centred sums (s11, s22, s12, s1y, s2y) and means (m1, m2, my)."""
     s11, s22, s12, s1y, s2y = (F.col(c) for c in ("s11", "s22", "s12", "s1y", "s2y"))
     det = s11 * s22 - s12 * s12
     both = (s11 > 0) & (s22 > 0) & (det > F.lit(det_tol) * s11 * s22)
@@ -73,7 +78,7 @@ def fit_plane(rows: DataFrame, y: str, x1: str, x2: str, det_tol: float = 1e-12)
           .when(s11 > 0, F.lit(0.0)).when(s22 > 0, ratio(s2y, s22)).otherwise(F.lit(0.0)))
     fitted = s.withColumns({"coefficient1": c1, "coefficient2": c2})
     intercept = F.col("my") - F.col("coefficient1") * F.col("m1") - F.col("coefficient2") * F.col("m2")
-    return fitted.select(*SERIES, "coefficient1", "coefficient2", intercept.alias("intercept"))
+    return fitted.select(*keep, "coefficient1", "coefficient2", intercept.alias("intercept"))
 
 
 # Scoring ----------------------------------------------------------------
@@ -275,17 +280,26 @@ def fit_elastic_net(rows: DataFrame, y: str, x1: str, x2: str, reg: float = 0.3,
     pattern of (b1, b2) satisfies its KKT conditions; each pattern is a 2x2
     linear solve, checked in a fixed order.
     """
-    s = rows.groupBy(*SERIES).agg(
+    return elastic_net(elastic_net_moments(rows, y, x1, x2), F.lit(reg), F.lit(l1_ratio))
+
+
+def elastic_net_moments(rows: DataFrame, y: str, x1: str, x2: str, keys: tuple[str, ...] = SERIES) -> DataFrame:
+    """Means, deviations and correlations per key, all that ``elastic_net`` needs of the rows."""
+    return rows.groupBy(*keys).agg(
         *(spread_or_zero(F.stddev_pop(name), F.col(name)).alias(alias) for name, alias in ((y, "sy"), (x1, "s1"), (x2, "s2"))),
         pearson(F.col(y), F.col(x1)).alias("r1"), pearson(F.col(y), F.col(x2)).alias("r2"),
         pearson(F.col(x1), F.col(x2)).alias("c"),
         F.avg(y).alias("my"), F.avg(x1).alias("m1"), F.avg(x2).alias("m2"))
+
+
+def elastic_net(s: DataFrame, reg: Column, l1_ratio: Column, keys: tuple[str, ...] = SERIES) -> DataFrame:
+    """The penalised fit from moments; the penalties may differ by row."""
     sy, s1, s2 = F.col("sy"), F.col("s1"), F.col("s2")
     r1, r2 = F.coalesce(F.col("r1"), F.lit(0.0)), F.coalesce(F.col("r2"), F.lit(0.0))
     c = F.coalesce(F.col("c"), F.lit(0.0))
-    lam = ratio(F.lit(reg), sy)
-    g = lam * F.lit(l1_ratio)
-    h = F.lit(1.0) + lam * F.lit(1.0 - l1_ratio)
+    lam = ratio(reg, sy)
+    g = lam * l1_ratio
+    h = F.lit(1.0) + lam * (F.lit(1.0) - l1_ratio)
     only1 = _soft(r1, g) / h
     only2 = _soft(r2, g) / h
     det = h * h - c * c
@@ -313,7 +327,7 @@ def fit_elastic_net(rows: DataFrame, y: str, x1: str, x2: str, reg: float = 0.3,
     coefficient2 = F.coalesce(ratio(b2_final * sy, s2), F.lit(0.0))
     fitted = s.withColumns({"coefficient1": coefficient1, "coefficient2": coefficient2})
     intercept = F.col("my") - F.col("coefficient1") * F.col("m1") - F.col("coefficient2") * F.col("m2")
-    return fitted.select(*SERIES, "coefficient1", "coefficient2", intercept.alias("intercept"))
+    return fitted.select(*keys, "coefficient1", "coefficient2", intercept.alias("intercept"))
 
 
 # Named models -----------------------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropscope.operators import change, clean, climate, panel, profile, rank, regression, stats
+from cropscope.operators import change, clean, climate, outlook, panel, profile, rank, regression, stats, supply
 from cropscope.plans import jobs, views
 from cropscope.plans.store import TableStore
 from cropscope.plans.study import Study
@@ -476,3 +476,39 @@ def yield_by_weather_band(spark: SparkSession, data_dir: str) -> DataFrame:
     it reads the saved panel, rebuilt only when the raw inputs changed.
     """
     return stats.yield_by_weather_band(_panel_store(spark, data_dir).read("panel"))
+
+
+# Supply and outlook -----------------------------------------------------
+
+def _real_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.ingest_area_catalog(read_raw(spark, data_dir, "catalog_pages"))
+
+
+def regional_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    return supply.regional_supply(s.production, s.raw.area_codes, _real_areas(spark, data_dir))
+
+
+def area_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    return supply.area_source_coverage(s.raw.crop_elements, s.raw.price_current, s.raw.price_archive, s.raw.area_codes,
+                                       _real_areas(spark, data_dir), s.production, s.prices, s.climate)
+
+
+def harvest_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    return outlook.harvest_outlook(s.panel, s.yield_model, s.price_model)
+
+
+def yield_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every scored row as table ``yield_backtest_rows``; returns the errors per crop."""
+    store = _panel_store(spark, data_dir)
+    store.write("yield_backtest_rows", outlook.backtest_rows(store.read("panel")))
+    return outlook.backtest_summary(store.read("yield_backtest_rows"))
+
+
+def elastic_net_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes each series' best model as table ``tuned_yield_model`` and returns it."""
+    store = _panel_store(spark, data_dir)
+    store.write("tuned_yield_model", outlook.tuned_elastic_net(store.read("panel")))
+    return store.read("tuned_yield_model")

@@ -16,12 +16,12 @@ from cropscope.sources.raw import RawInputs
 
 
 class Study:
-    """Cleaned inputs, panel and change tables of the raw inputs in ``data_dir``."""
+    """Cleaned inputs, panel and change tables of the raw inputs in ``data_dir``, or of ``raw`` where given."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, raw: RawInputs | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.raw = RawInputs.load(spark, data_dir)
+        self.raw = raw or RawInputs.load(spark, data_dir)
 
     @cached_property
     def production(self) -> DataFrame:

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cropscope import schemas
+from cropscope.sources.sinks import TEXT_AS_IS
 
 _BAD = "_bad_record"
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def read_fields(spark: SparkSession, path: str, columns: list[str], header: bool = True,
@@ -37,6 +39,11 @@ def _cast_to(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_headed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headed UTF-8 CSV that holds all of ``schema``'s columns in order; text comes back unchanged, line breaks included."""
+    return spark.read.schema(schema).options(**TEXT_AS_IS, header=True, multiLine=True, timestampFormat=TIMESTAMP_FORMAT).csv(path)
+
+
 def read_crop_elements_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Production elements, 11 quoted fields; ``loaded_at`` is when the file landed (its modification time)."""
     columns = [f.name for f in schemas.CROP_ELEMENTS.fields if f.name != "loaded_at"]

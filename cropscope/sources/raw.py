@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropscope import schemas
+from cropscope.sources import files
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +31,13 @@ class RawInputs:
         return cls(**{name: read_raw(spark, data_dir, name) for name in
                       ("crop_elements", "price_current", "price_archive", "climate_lines", "area_codes")})
 
+    @classmethod
+    def landed(cls, spark: SparkSession, folder: str) -> "RawInputs":
+        """The inputs as landed files: a folder of headed CSV per table and ``climate/<measure>/<CODE>.csv``."""
+        tables = {name: files.read_headed(spark, f"{folder}/{name}", schemas.RAW_SCHEMAS[name])
+                  for name in ("crop_elements", "price_current", "price_archive", "area_codes")}
+        return cls(climate_lines=files.read_climate_files(spark, f"{folder}/climate"), **tables)
+
 
 def inputs_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
     """A short text that changes whenever any file of the named raw tables changes.

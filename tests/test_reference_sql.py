@@ -7,7 +7,7 @@ import os
 import pytest
 
 import oracle
-from cropscope.operators import change, clean, climate, panel, profile, rank, regression, stats
+from cropscope.operators import change, clean, climate, panel, profile, rank, regression, stats, supply
 from cropscope.plans import queries as q
 from cropscope.plans import views
 from cropscope.sources import catalog
@@ -85,6 +85,8 @@ PAIRS = {
     "price_unit_consistency": (q.price_unit_consistency, clean.PRICE_UNIT_CONSISTENCY_SQL),
     "climate_anomalies": (q.climate_anomalies, climate.CLIMATE_ANOMALIES_SQL),
     "yield_by_weather_band": (q.yield_by_weather_band, stats.YIELD_BY_WEATHER_BAND_SQL),
+    "regional_supply": (q.regional_supply, supply.REGIONAL_SUPPLY_SQL),
+    "area_source_coverage": (q.area_source_coverage, supply.AREA_SOURCE_COVERAGE_SQL),
 }
 
 
