@@ -11,11 +11,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropscope.llm import chat, decontamination, packing, repetition, similarity, token_counts, token_files, toxicity, url_filter
+from cropscope.llm import (
+    alignment,
+    chat,
+    credentials,
+    decontamination,
+    packing,
+    repetition,
+    similarity,
+    token_counts,
+    token_files,
+    toxicity,
+    url_filter,
+    whitening,
+)
 from cropscope.llm.work import new_folder
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 SEQUENCE_TOKENS = 2048
+N_COMPONENTS = 4
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +97,31 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rendered text of every conversation that no longer log contains."""
     return chat.format_conversations(_table(spark, data_dir, "conversations"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding, with measures of the fit."""
+    rows, model = whitening.whiten(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), "embedding", N_COMPONENTS)
+    total = model.total_variance
+    explained = F.array(*(F.lit(float(e) / total if total else None).cast("double") for e in model.variances)).cast("array<double>")
+    return rows.select("vec_id", "whitened.deviation", F.posexplode("whitened.values").alias("i", "whitened")).select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("i")].alias("explained"), F.lit(model.identity_error).cast("double").alias("identity_error"))
+
+
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document: counts of the clear kinds, a digest of them, and all spans."""
+    found = _table(spark, data_dir, "documents").select("doc_id", credentials.find_secrets("text").alias("spans"))
+    spans = F.col("spans")
+    counts = [F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in credentials.BASE_KINDS]
+    clear = F.filter(spans, lambda s: s.kind.isin(*credentials.BASE_KINDS))
+    return found.select("doc_id", *counts, F.sha2(_span_list(clear), 256).alias("base_sha256"), _span_list(spans).alias("spans"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens align in every document, and how common its links are."""
+    return alignment.align_tokenizers(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

@@ -1,69 +1,82 @@
-"""Token ids of whole texts, with the ids of words already seen kept per Python worker.
-
-A byte pair tokenizer never merges across the cuts used here, so encoding the
-cuts one by one gives the ids of the whole text. Words repeat a lot; each worker
-encodes a word once and then joins stored bytes.
-"""
+"""Token ids of whole texts, by encoders that each Python worker loads once."""
 
 from __future__ import annotations
 
 import os
 import re
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 # A worker forgets its words when it holds this many, which bounds its memory.
 MAX_WORDS = 1_000_000
 ID_BYTES = 4
 
-_SPACE_BEFORE_SPACE = re.compile(r" (?:\s|$)")
-_SPACE_BEFORE_WORD = re.compile(r"(?= \S)")
+# How byte-level tokenizers cut a text before they merge bytes.
+BYTE_LEVEL_CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Bytes that byte-level vocabularies write as the character of the same number.
+PRINTABLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
+# Longer runs of white space exhaust the stack of the fast encoder's pattern matcher.
+MAX_WHITE_SPACE = 100_000
+_LONG_WHITE_SPACE = re.compile(rf"\s{{{MAX_WHITE_SPACE}}}")
 
 
 class _IdsOf(dict):
     """Maps a piece of text to its ids as little-endian 32-bit integers; unknown pieces are encoded."""
 
-    def __init__(self, tokenizer: Tokenizer, prefix: str = ""):
-        self.tokenizer, self.prefix = tokenizer, prefix
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode(self.prefix + piece, add_special_tokens=False).ids
+        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
         if len(self) >= MAX_WORDS:
             self.clear()
         return self.setdefault(piece, np.array(ids, dtype="<u4").tobytes())
 
 
-_encoders: dict[tuple[str, str], Callable[[str | None], bytes]] = {}
-
-
 def _load(path: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
     return Tokenizer.from_file(path)
 
 
+@cache
 def word_encoder(path: str) -> Callable[[str | None], bytes]:
-    """Encoder for a tokenizer that drops white space, so that every space separates words."""
-    if (path, "word") not in _encoders:
-        ids_of = _IdsOf(_load(path)).__getitem__
-        _encoders[path, "word"] = lambda text: b"".join(map(ids_of, text.replace("\n", " ").split(" "))) if text else b""
-    return _encoders[path, "word"]
+    """Encoder for a tokenizer that drops white space, so that every space separates words.
+
+    Words repeat a lot; a worker encodes each once and then joins stored bytes.
+    """
+    ids_of = _IdsOf(_load(path)).__getitem__
+    return lambda text: b"".join(map(ids_of, text.replace("\n", " ").split(" "))) if text else b""
+
+
+class ByteLevelTokenizer:
+    """A byte-level vocabulary file whose ids follow the order of its merges."""
+
+    def __init__(self, path: str):
+        self._whole = _load(path)
+        others = sorted(set(range(256)) - set(PRINTABLE_BYTES))
+        byte_of = {chr(b): b for b in PRINTABLE_BYTES} | {chr(256 + i): b for i, b in enumerate(others)}
+        special = {token.content: i for i, token in self._whole.get_added_tokens_decoder().items()}
+        self.ids = {bytes(byte_of[c] for c in entry): i for entry, i in self._whole.get_vocab().items() if entry not in special}
+        self._fast = tiktoken.Encoding(path, pat_str=BYTE_LEVEL_CUTS, mergeable_ranks=self.ids, special_tokens=special)
+
+    def encode(self, text: str, plain: bool = False) -> np.ndarray:
+        """Ids of a text; with ``plain``, the strings of special tokens count as ordinary text."""
+        if len(text) >= MAX_WHITE_SPACE and _LONG_WHITE_SPACE.search(text):
+            self._whole.encode_special_tokens = plain
+            return np.array(self._whole.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        return self._fast.encode_to_numpy(text, allowed_special=set() if plain else "all", disallowed_special=())
+
+
+@cache
+def byte_level_tokenizer(path: str) -> ByteLevelTokenizer:
+    return ByteLevelTokenizer(path)
 
 
 def byte_level_encoder(path: str) -> Callable[[str | None], bytes]:
-    """Encoder for a byte-level tokenizer, which keeps one space in front of a word."""
-    if (path, "byte") not in _encoders:
-        tokenizer = _load(path)
-        whole, spaced = _IdsOf(tokenizer).__getitem__, _IdsOf(tokenizer, " ").__getitem__
-
-        def encode(text: str | None) -> bytes:
-            if not text:
-                return b""
-            if _SPACE_BEFORE_SPACE.search(text):
-                return b"".join(map(whole, _SPACE_BEFORE_WORD.split(text)))
-            first, *rest = text.split(" ")
-            return whole(first) + b"".join(map(spaced, rest))
-
-        _encoders[path, "byte"] = encode
-    return _encoders[path, "byte"]
+    """Encoder to little-endian 32-bit ids for a byte-level tokenizer."""
+    encode = byte_level_tokenizer(path).encode
+    return lambda text: encode(text).astype("<u4").tobytes() if text else b""
