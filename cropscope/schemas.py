@@ -118,3 +118,11 @@ CLIMATE_TABLE = T.StructType([
 
 PANEL_COLUMNS = ("country", "crop", "year", "area_harvested", "yield", "production",
                  "producer_price", "precipitation", "temperature")
+
+# Tables kept by year.
+PANEL = "country string, crop string, year int, area_harvested double, yield double, production double, " \
+    "producer_price double, precipitation double, temperature double"
+PRICE_BATCHES = "country_code long, country string, crop_code int, crop string, year int, producer_price double, batch string"
+LATEST_ELEMENTS = "area_code long, item_code int, year int, area_harvested struct<loaded_at: timestamp, value: string>, " \
+    "yield struct<loaded_at: timestamp, value: string>, " \
+    "production struct<loaded_at: timestamp, value: string, area: string, item: string>"

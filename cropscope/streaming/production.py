@@ -1,68 +1,58 @@
 """Streaming ingest of production elements: keep the cleaned production table current.
 
-Element rows land as files in a landing folder. A streaming aggregation
-keyed by (area_code, item_code, year) keeps, per element, the latest row by
-``loaded_at`` (the same ``max(struct(...))`` as the batch cleaner), so
-repeats, revisions and rows landing years late all resolve the same way
-whatever the batch boundaries. Its state lives in the checkpoint.
+Element rows land as files in a landing folder. Each micro-batch is reduced to the latest
+row of every element and added to a table kept by year (``YearlyTable``). Of all rows of
+a key the latest by ``loaded_at`` wins, as in the batch cleaner, so repeats, revisions and
+rows landing years late resolve the same way whatever the batch boundaries.
 
-Each micro-batch emits the keys it changed (update mode). ``foreachBatch``
-appends them, tagged with the batch id, to a change log; the current table
-is the newest log entry of each key that still has three usable elements.
-A batch replayed after a stop writes the same rows under the same batch id,
-so reading the log is unaffected by replays.
+A year whose rows lie in many folders is compacted to one row for each key, so reading
+costs the same after any number of batches. The stream itself keeps no state: a late
+revision may change any year, and the table holds all of them.
 
-There is no watermark: a revision may arrive any number of years late, so
-every key's state is kept (it is the size of the cleaned table itself).
+Every batch saves the version of its own number, on top of the version before. A batch
+that is repeated after a stop therefore replaces itself.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cropscope import schemas
-from cropscope.operators.clean import is_complete, latest_elements, parse_latest
+from cropscope.operators.clean import latest_elements, production_from_latest
+from cropscope.plans.upsert import add_elements, latest_of_all
+from cropscope.plans.yearly import YearlyTable
 
-KEY = ("country_code", "crop_code", "year")
 
+def _elements(spark: SparkSession, table_dir: str) -> YearlyTable:
+    return YearlyTable(spark, table_dir, schemas.LATEST_ELEMENTS)
 
-def _log_batch(log_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Keys whose latest elements no longer qualify are logged with valid = false.
-        rows = parse_latest(batch).withColumns({"valid": is_complete(), "batch_id": F.lit(batch_id).cast("long")})
-        rows.write.mode("append").parquet(log_dir)
-    return write
 
+def _merge_into(table_dir: str):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table = _elements(batch.sparkSession, table_dir)
+        table.save(add_elements(table.at(batch_id - 1), latest_elements(batch)), batch_id)
+    return merge
 
-def start_production_stream(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str,
+
+def start_production_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Start the ingest over ``landing_dir``; returns the running query.
 
     With ``available_now`` the query processes what has landed and stops;
-    otherwise it keeps running. Restart with the same ``checkpoint_dir`` to
-    resume where it stopped.
+    otherwise it keeps running. Restart with the same ``checkpoint_dir`` and
+    ``table_dir`` to resume where it stopped.
     """
     reader = spark.readStream.schema(schemas.CROP_ELEMENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    latest = latest_elements(reader.parquet(landing_dir))
-    writer = (latest.writeStream.outputMode("update").foreachBatch(_log_batch(log_dir))
+    writer = (reader.parquet(landing_dir).writeStream.foreachBatch(_merge_into(table_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def current_production(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The cleaned production table as of the last committed batch."""
-    log = spark.read.schema(
-        "country_code bigint, country string, crop_code int, crop string, year int, area_harvested double, "
-        "yield double, production double, valid boolean, batch_id bigint").parquet(log_dir)
-    newest = log.groupBy(*KEY).agg(F.max(F.struct("batch_id", "valid", "country", "crop", "area_harvested",
-                                                   "yield", "production")).alias("s"))
-    return newest.where(F.col("s.valid")).select(
-        "country_code", F.col("s.country").alias("country"), "crop_code", F.col("s.crop").alias("crop"), "year",
-        F.col("s.area_harvested").alias("area_harvested"), F.col("s.yield").alias("yield"),
-        F.col("s.production").alias("production"))
+def current_production(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The cleaned production table as of the last complete batch."""
+    return production_from_latest(latest_of_all(_elements(spark, table_dir).current().read()))

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 import oracle
 from cropscope import schemas
 from cropscope.operators import clean, climate
-from cropscope.plans import jobs, upsert
+from cropscope.plans import jobs
 from cropscope.plans.store import TableStore
+from cropscope.plans.upsert import MAX_FOLDERS, SavedPanel
+from cropscope.plans.yearly import YearlyTable
 from cropscope.sources.raw import RawInputs
 from cropscope.streaming import climate as climate_stream
 from cropscope.streaming import production as production_stream
@@ -69,16 +71,17 @@ def test_panel_merge_equals_full_build(spark, data_dir):
     raw = RawInputs.load(spark, data_dir)
     later = F.col("loaded_at") > F.lit(dt.datetime(1990, 1, 1, tzinfo=dt.timezone.utc))
     clim = climate.clean_climate(raw.climate_lines)
-    store = TableStore(spark, root=tempfile.mkdtemp(prefix="store-"), database="merge_test")
+    saved = SavedPanel(spark, tempfile.mkdtemp(prefix="merge-"))
     early_archive = F.col("year") < 1980
-    upsert.initial_build(store, raw.crop_elements.where(~later), spark.createDataFrame([], schemas.PRICE_CURRENT),
-                         raw.price_archive.where(early_archive), raw.area_codes, clim)
-    for _ in range(2):
-        upsert.merge_into_panel(store, raw.crop_elements.where(later), raw.price_current,
-                                raw.price_archive.where(~early_archive), raw.area_codes, clim, batch="rest")
+    saved.merge(raw.crop_elements.where(~later), spark.createDataFrame([], schemas.PRICE_CURRENT),
+                raw.price_archive.where(early_archive), raw.area_codes, clim, batch="first")
+    rest = raw.crop_elements.where(later), raw.price_current, raw.price_archive.where(~early_archive), raw.area_codes, clim
+    assert saved.merge(*rest, batch="rest")
+    files = saved.read().inputFiles()
+    assert saved.merge(*rest, batch="rest") == [] and saved.read().inputFiles() == files
     con = oracle.duck(data_dir)
     from cropscope.operators.panel import PANEL_SQL
-    oracle.assert_same_rows(_rows(store.read("panel")), con.execute(PANEL_SQL).df())
+    oracle.assert_same_rows(_rows(saved.read()), con.execute(PANEL_SQL).df())
 
 
 def _ts(year):
@@ -159,25 +162,80 @@ def test_panel_files_do_not_multiply_with_partitions(spark, data_dir):
             spark.conf.set(key, value)
 
 
-def test_merge_keeps_crops_whose_names_clean_to_one(spark):
-    import datetime as dt
-
-    from cropscope.plans import upsert
-    from cropscope.plans.store import TableStore
+def _made_up_elements(spark, code, name, year, value, day, elements=(5312, 5419, 5510)):
+    at = dt.datetime(2001, 1, day)
+    return spark.createDataFrame([(1, "Nolland", code, name, element, "e", year, year, "u", value, "", at) for element in elements], schemas.CROP_ELEMENTS)
 
-    # Made-up rows: two item codes that differ only by a comma in their name.
-    def rows(code, name, value, day):
-        at = dt.datetime(2001, 1, day)
-        return [(1, "Nolland", code, name, element, "e", 2000, 2000, "u", value, "", at) for element in (5312, 5419, 5510)]
 
-    elements = lambda data: spark.createDataFrame(data, schemas.CROP_ELEMENTS)
-    empty = lambda schema: spark.createDataFrame([], schema)
+def _made_up_places(spark, years):
     areas = spark.createDataFrame([("Nolland", None, "NOL", 1)], "short_name string, official_name string, iso3 string, faostat long")
-    weather = spark.createDataFrame([("precipitation", "NOL", 2000, 5.0), ("temperature", "NOL", 2000, 6.0)],
-                                    "measure string, iso3 string, year int, value double")
-    store = TableStore(spark, root=tempfile.mkdtemp(prefix="merge-"), database="merge_names")
-    first = rows(1, "Beans, dry", "10", 1) + rows(2, "Beans dry", "20", 1)
-    prices = (empty(schemas.PRICE_CURRENT), empty(schemas.PRICE_ARCHIVE))
-    assert upsert.initial_build(store, elements(first), *prices, areas, weather) == 2
-    assert upsert.merge_into_panel(store, elements(rows(1, "Beans, dry", "30", 2)), *prices, areas, weather, "second") == 2
-    assert sorted(r["yield"] for r in store.read("panel").collect()) == [20.0, 30.0]
+    weather = [(measure, "NOL", year, 5.0) for measure in ("precipitation", "temperature") for year in years]
+    return areas, spark.createDataFrame(weather, "measure string, iso3 string, year int, value double")
+
+
+def test_merge_keeps_crops_whose_names_clean_to_one(spark):
+    # Made-up rows: two item codes that differ only by a comma in their name.
+    saved, places = SavedPanel(spark, tempfile.mkdtemp(prefix="merge-")), _made_up_places(spark, [2000])
+    prices = spark.createDataFrame([], schemas.PRICE_CURRENT), spark.createDataFrame([], schemas.PRICE_ARCHIVE)
+    first = _made_up_elements(spark, 1, "Beans, dry", 2000, "10", 1).unionByName(_made_up_elements(spark, 2, "Beans dry", 2000, "20", 1))
+    saved.merge(first, *prices, *places, "first")
+    assert sorted(r["yield"] for r in saved.read().collect()) == [10.0, 20.0]
+    saved.merge(_made_up_elements(spark, 1, "Beans, dry", 2000, "30", 2), *prices, *places, "second")
+    assert sorted(r["yield"] for r in saved.read().collect()) == [20.0, 30.0]
+
+
+def test_merge_leaves_files_of_other_years_alone(spark):
+    # Made-up rows: one crop in three years; then one year is revised and one loses a usable value.
+    saved, places = SavedPanel(spark, tempfile.mkdtemp(prefix="merge-")), _made_up_places(spark, [2000, 2001, 2002])
+    prices = spark.createDataFrame([], schemas.PRICE_CURRENT), spark.createDataFrame([], schemas.PRICE_ARCHIVE)
+    rows = [_made_up_elements(spark, 1, "Maize", year, "10", 1) for year in (2000, 2001, 2002)]
+    assert saved.merge(rows[0].union(rows[1]).union(rows[2]), *prices, *places, "first") == [2000, 2001, 2002]
+    before = saved.panel.current().folders
+    revised = _made_up_elements(spark, 1, "Maize", 2001, "12", 2).union(_made_up_elements(spark, 1, "Maize", 2002, "", 2, [5510]))
+    stale = _made_up_elements(spark, 1, "Maize", 2000, "99", 1, [5525])  # an element that the panel doesn't use
+    assert saved.merge(revised.union(stale), *prices, *places, "second") == [2001, 2002]
+    after = saved.panel.current()
+    assert after.folders[2000] == before[2000] and after.folders[2001] != before[2001]
+    assert sorted((r["year"], r["yield"]) for r in after.read().collect()) == [(2000, 10.0), (2001, 12.0)]
+    assert saved.panel.at(0).read().count() == 3  # the version before stays readable
+
+
+def test_yearly_table_versions(spark):
+    table = YearlyTable(spark, tempfile.mkdtemp(prefix="yearly-"), "year int, x int")
+    assert table.newest() == -1 and table.current().read().count() == 0
+    version = table.current()
+    for n in range(6):
+        version = version.add(spark.createDataFrame([(2000, n), (2001 + n, n)], "year int, x int"))
+        table.save(version, n)
+        assert table.newest() == n
+    assert sorted(r["x"] for r in table.current().read([2000]).collect()) == list(range(6))
+    assert version.crowded(5) == [2000]
+    os.mkdir(f"{table.root}/versions/6")  # as a stop while saving leaves it
+    assert table.newest() == 5
+    table.save(version.replace(version.read([2000]).where("x = 3"), [2000]), 6)
+    assert [r["x"] for r in table.current().read([2000]).collect()] == [3]
+
+
+def test_production_stream_survives_a_stop_between_batches(spark, monkeypatch):
+    # Made-up rows, a file for each batch; the third batch fails after its files are written.
+    base = tempfile.mkdtemp(prefix="stream-")
+    landing, table, checkpoint = f"{base}/landing", f"{base}/table", f"{base}/checkpoint"
+    batches = [_made_up_elements(spark, 1, "Maize", 2000 + day % 3, str(day), day) for day in range(1, 13)]
+    for batch in batches:
+        batch.coalesce(1).write.parquet(landing, mode="append")
+    save = YearlyTable.save
+
+    def stopped(self, version, number):
+        if number == 2:
+            raise RuntimeError("stopped")
+        save(self, version, number)
+
+    monkeypatch.setattr(YearlyTable, "save", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        production_stream.start_production_stream(spark, landing, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    assert YearlyTable(spark, table, schemas.LATEST_ELEMENTS).newest() == 1
+    monkeypatch.setattr(YearlyTable, "save", save)
+    production_stream.start_production_stream(spark, landing, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    result = _rows(production_stream.current_production(spark, table))
+    assert sorted(zip(result["year"], result["yield"])) == [(2000, 12.0), (2001, 10.0), (2002, 11.0)]
+    assert max(map(len, YearlyTable(spark, table, schemas.LATEST_ELEMENTS).current().folders.values())) <= MAX_FOLDERS
