@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FOLDERS = "map<int, array<string>>"
+FOLDERS = "map<string, array<string>>"
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,7 @@ class YearlyTable:
     def at(self, number: int) -> Version:
         """The version of this number; before the first one the table is empty."""
         folders = self._saved(number).first()["folders"] if number >= 0 else {}
-        return Version(self.spark, self.root, self.columns, folders)
+        return Version(self.spark, self.root, self.columns, {int(year): paths for year, paths in folders.items()})
 
     def current(self) -> Version:
         return self.at(self.newest())
