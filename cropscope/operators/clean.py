@@ -26,8 +26,8 @@ def _latest_of(code: int, *fields: str) -> Column:
     return F.max(F.when(F.col("element_code") == code, F.struct("loaded_at", *fields)))
 
 
-def latest_elements(crop_elements: DataFrame) -> DataFrame:
-    """One row per (area_code, item_code, year) with the latest row of each element.
+def latest_elements(crop_elements: DataFrame, *by: str) -> DataFrame:
+    """One row per (area_code, item_code, year), and the columns ``by``, with the latest row of each element.
 
     Columns ``area_harvested``, ``yield`` and ``production`` are structs
     (loaded_at, value[, area, item]); a missing element is NULL. Rows that
@@ -35,14 +35,14 @@ def latest_elements(crop_elements: DataFrame) -> DataFrame:
     """
     return (crop_elements
             .where(F.col("element_code").isin(*schemas.PRODUCTION_ELEMENTS))
-            .groupBy(*ELEMENT_KEY)
+            .groupBy(*ELEMENT_KEY, *by)
             .agg(_latest_of(schemas.AREA_HARVESTED, "value").alias("area_harvested"),
                  _latest_of(schemas.YIELD, "value").alias("yield"),
                  _latest_of(schemas.PRODUCTION, "value", "area", "item").alias("production")))
 
 
-def parse_latest(latest: DataFrame) -> DataFrame:
-    """Every key of ``latest_elements`` with names cleaned and values parsed (NULL when unusable)."""
+def parse_latest(latest: DataFrame, *keep: str) -> DataFrame:
+    """Every key of ``latest_elements`` with names cleaned and values parsed (NULL when unusable); then the columns to ``keep``."""
     return latest.select(
         F.col("area_code").alias("country_code"),
         production_name(F.col("production.area")).alias("country"),
@@ -51,7 +51,7 @@ def parse_latest(latest: DataFrame) -> DataFrame:
         "year",
         parse_double(F.col("area_harvested.value")).alias("area_harvested"),
         parse_double(F.col("yield.value")).alias("yield"),
-        parse_double(F.col("production.value")).alias("production"),
+        parse_double(F.col("production.value")).alias("production"), *keep,
     )
 
 

@@ -39,12 +39,12 @@ def attach_prices(production: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def build_panel(production: DataFrame, prices: DataFrame, area_codes: DataFrame,
-                climate: DataFrame) -> DataFrame:
-    """The panel: country, crop, year, three production measures, price and weather."""
+                climate: DataFrame, *keep: str) -> DataFrame:
+    """The panel: country, crop, year, three production measures, price and weather; then the columns to ``keep``."""
     priced = attach_prices(production, prices).drop("country")
     joined = priced.join(area_weather(area_codes, climate), ["country_code", "year"])
     return joined.select("country", "crop", "year", "area_harvested", "yield", "production",
-                         "producer_price", "precipitation", "temperature")
+                         "producer_price", "precipitation", "temperature", *keep)
 
 
 def panel_stage_counts(production: DataFrame, prices: DataFrame, area_codes: DataFrame,

@@ -52,19 +52,22 @@ def fit_line(rows: DataFrame, y: str, x: str) -> DataFrame:
     return fitted.select(*SERIES, "coefficient", intercept.alias("intercept"))
 
 
+def plane_sums(y: str, x1: str, x2: str) -> list[Column]:
+    """The aggregates that ``solve_plane`` needs of a series' rows."""
+    Y, X1, X2 = F.col(y), F.col(x1), F.col(x2)
+    return [spread_or_zero(F.regr_sxx(Y, X1), X1, Y).alias("s11"), spread_or_zero(F.regr_sxx(Y, X2), X2, Y).alias("s22"),
+            F.regr_sxy(X2, X1).alias("s12"),
+            F.regr_sxy(Y, X1).alias("s1y"), F.regr_sxy(Y, X2).alias("s2y"),
+            F.avg(x1).alias("m1"), F.avg(x2).alias("m2"), F.avg(y).alias("my")]
+
+
 def fit_plane(rows: DataFrame, y: str, x1: str, x2: str, det_tol: float = 1e-12) -> DataFrame:
     """(country, crop, coefficient1, coefficient2, intercept): least squares of y on x1, x2 per series.
 
     A constant feature gets 0 and the other is fitted alone; when both vary
     but are collinear (det <= det_tol * s11 * s22) x1 is fitted alone.
     """
-    Y, X1, X2 = F.col(y), F.col(x1), F.col(x2)
-    s = rows.groupBy(*SERIES).agg(
-        spread_or_zero(F.regr_sxx(Y, X1), X1, Y).alias("s11"), spread_or_zero(F.regr_sxx(Y, X2), X2, Y).alias("s22"),
-        F.regr_sxy(X2, X1).alias("s12"),
-        F.regr_sxy(Y, X1).alias("s1y"), F.regr_sxy(Y, X2).alias("s2y"),
-        F.avg(x1).alias("m1"), F.avg(x2).alias("m2"), F.avg(y).alias("my"))
-    return solve_plane(s, *SERIES, det_tol=det_tol)
+    return solve_plane(rows.groupBy(*SERIES).agg(*plane_sums(y, x1, x2)), *SERIES, det_tol=det_tol)
 
 
 def solve_plane(s: DataFrame, *keep: str | Column, det_tol: float = 1e-12) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from cropscope.operators import change, clean, climate, panel, rank, regression, stats
 from cropscope.plans.store import TableStore
+from cropscope.sources import files
 from cropscope.sources.raw import RawInputs
 from cropscope.sources.sinks import TEXT_AS_IS
 
@@ -36,6 +37,19 @@ def clean_production_job(store: TableStore, raw: RawInputs) -> dict[str, int]:
     return {"production": store.write("production", clean.clean_production(raw.crop_elements))}
 
 
+def landed_production_job(store: TableStore, audited: DataFrame) -> DataFrame:
+    """From landed production records (``files.read_audited``), write ``landed_records`` once and from it
+    ``production``, cleaned from the sound ones, and ``rejected_records`` with file and reason.
+
+    Returns the counts per file, which account for every record.
+    """
+    store.write("landed_records", audited)
+    landed = store.read("landed_records")
+    store.write("production", clean.clean_production(landed.where("reason IS NULL")))
+    store.write("rejected_records", landed.where("reason IS NOT NULL").select("file", "reason", "record"))
+    return files.audit_counts(landed)
+
+
 def quarantine_production_job(store: TableStore, raw: RawInputs) -> dict[str, int]:
     """Write ``production_quarantine`` (rejected raw rows with their reason) and
     ``production_reasons`` (raw rows per reason) from one classification of the raw rows.

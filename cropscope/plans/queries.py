@@ -7,13 +7,16 @@ read return a lazy DataFrame; the stage jobs write tables first (see
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropscope.operators import change, clean, climate, outlook, panel, profile, rank, regression, stats, supply
-from cropscope.plans import jobs, views
+from cropscope.plans import history, jobs, views
 from cropscope.plans.store import TableStore
 from cropscope.plans.study import Study
+from cropscope.session import shared_dir
 from cropscope.sources import catalog, sinks
 from cropscope.sources.raw import RawInputs, inputs_fingerprint, read_raw
 
@@ -512,3 +515,8 @@ def elastic_net_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _panel_store(spark, data_dir)
     store.write("tuned_yield_model", outlook.tuned_elastic_net(store.read("panel")))
     return store.read("tuned_yield_model")
+
+
+def model_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather-yield models of every yearly data release, in a new history."""
+    return history.add_releases(spark, RawInputs.load(spark, data_dir), f"{shared_dir(spark)}/model-history-{uuid4().hex}")

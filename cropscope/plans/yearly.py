@@ -27,6 +27,7 @@ class Version:
     spark: SparkSession
     root: str
     columns: str
+    by: str
     folders: dict[int, list[str]] = field(default_factory=dict)
 
     def read(self, years: Collection[int] | None = None) -> DataFrame:
@@ -39,7 +40,7 @@ class Version:
         """With these rows in a further folder for each of their years."""
         path = f"{self.root}/files/{uuid4().hex}"
         # Files hold the year as well, so that each folder can be read by itself.
-        rows.withColumn("_year", F.col("year")).hint("rebalance", "year").write.partitionBy("_year").parquet(path)
+        rows.withColumn("_year", F.col(self.by)).hint("rebalance", self.by).write.partitionBy("_year").parquet(path)
         written = self.spark.read.schema("_year int").parquet(path).select("_year").distinct().collect()
         added = {year: [*self.folders.get(year, []), f"{path}/_year={year}"] for (year,) in written}
         return replace(self, folders=self.folders | added)
@@ -54,10 +55,13 @@ class Version:
 
 
 class YearlyTable:
-    """The versions of one table, numbered from 0 without gaps. One job at a time may write it."""
+    """The versions of one table, numbered from 0 without gaps. One job at a time may write it.
 
-    def __init__(self, spark: SparkSession, root: str, columns: str):
-        self.spark, self.root, self.columns = spark, root.rstrip("/"), columns
+    ``by`` names the column that holds a row's year.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, columns: str, by: str = "year"):
+        self.spark, self.root, self.columns, self.by = spark, root.rstrip("/"), columns, by
 
     def _saved(self, number: int) -> DataFrame | None:
         try:
@@ -82,7 +86,7 @@ class YearlyTable:
     def at(self, number: int) -> Version:
         """The version of this number; before the first one the table is empty."""
         folders = self._saved(number).first()["folders"] if number >= 0 else {}
-        return Version(self.spark, self.root, self.columns, {int(year): paths for year, paths in folders.items()})
+        return Version(self.spark, self.root, self.columns, self.by, {int(year): paths for year, paths in folders.items()})
 
     def current(self) -> Version:
         return self.at(self.newest())

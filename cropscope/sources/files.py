@@ -10,7 +10,10 @@ lines. Quoted fields may hold commas, and the file encoding is an argument
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +47,39 @@ def read_headed(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).options(**TEXT_AS_IS, header=True, multiLine=True, timestampFormat=TIMESTAMP_FORMAT).csv(path)
 
 
+# A whole field in quotes, in which quotes are doubled; it may hold commas and line breaks.
+QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+REJECTIONS = ("too_few_fields", "too_many_fields", "bad_type")
+
+
+def read_audited(spark: SparkSession, path: str, schema: T.StructType, file: Column | None = None) -> DataFrame:
+    """Every record of headed UTF-8 CSV files: ``schema``'s columns, ``file``, ``record`` and ``reason``.
+
+    ``reason`` is NULL for a sound record. Otherwise it is one of ``REJECTIONS``, and
+    ``record`` holds the text as it landed: a record needs as many fields as the schema
+    has columns, and its number and time columns need such values. Quoted fields may hold
+    commas, quotes and line breaks. ``file`` names the file; its own name is the default.
+    """
+    csv = {**TEXT_AS_IS, "timestampFormat": TIMESTAMP_FORMAT}
+    # Without pruning, records are judged by all their fields whatever a query selects.
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(_BAD, T.StringType())])) \
+        .options(**csv, header=True, multiLine=True, columnPruning=False, columnNameOfCorruptRecord=_BAD).csv(path)
+    fields = F.size(F.split(F.regexp_replace(_BAD, QUOTED_FIELD, ""), ",", -1))
+    miscounted = F.when(fields < len(schema), "too_few_fields").when(fields > len(schema), "too_many_fields")
+    typed = [F.col(f.name).isNull() for f in schema if isinstance(f.dataType, (T.IntegralType, T.TimestampType))]
+    reason = F.coalesce(miscounted, F.when(reduce(or_, typed, F.col(_BAD).isNotNull()), "bad_type"))
+    record = F.when(reason.isNotNull(), F.coalesce(_BAD, F.to_csv(F.struct(*schema.names), {key: str(value) for key, value in csv.items()})))
+    return rows.select(*schema.names, (F.col("_metadata.file_name") if file is None else file).alias("file"),
+                       record.alias("record"), reason.alias("reason"))
+
+
+def audit_counts(audited: DataFrame) -> DataFrame:
+    """Per file: its records, those kept and those rejected for each reason."""
+    reason = F.col("reason")
+    return audited.groupBy("file").agg(F.count("*").alias("records"), F.count_if(reason.isNull()).alias("kept"),
+                                       *[F.count_if(reason.eqNullSafe(name)).alias(name) for name in REJECTIONS])
+
+
 def read_crop_elements_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Production elements, 11 quoted fields; ``loaded_at`` is when the file landed (its modification time)."""
     columns = [f.name for f in schemas.CROP_ELEMENTS.fields if f.name != "loaded_at"]

@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import oracle
 from cropscope.operators import clean, climate, panel
@@ -79,3 +80,25 @@ def test_records_with_other_field_counts_are_dropped(spark):
         handle.write('"1","A","2","B","5312","x","2000","2000","ha","1.0","","extra"\n')
     rows = files.read_crop_elements_csv(spark, folder).collect()
     assert [r["item"] for r in rows] == ["B, dry"]
+
+
+def test_audit_accounts_for_every_landed_record(spark):
+    # Made-up records, some broken: text with a comma, a quote and a line break stays sound.
+    schema = T.StructType([T.StructField("code", T.IntegerType()), T.StructField("name", T.StringType()),
+                           T.StructField("at", T.TimestampType()), T.StructField("value", T.StringType())])
+    time = "2001-02-03T04:05:06.000000Z"
+    sound = [f'1,"a, ""b""\nc",{time},x', f"1,,{time},", f"1,,{time},"]
+    broken = {"too_few_fields": [f"2,b,{time}", "2"], "too_many_fields": [f"3,c,{time},x,y", f"3,c,{time},,"],
+              "bad_type": [f"n/a,d,{time},x", "4,d,soon,x", f",d,{time},x"]}
+    folder = tempfile.mkdtemp(prefix="landed-")
+    for name, records in {"one.csv": sound + sum(broken.values(), []), "two.csv": sound[:1], "none.csv": []}.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as handle:
+            handle.write("\n".join(["code,name,at,value", *records]) + "\n")
+    audited = files.read_audited(spark, folder, schema)
+    rejected = {}
+    for row in audited.where("reason IS NOT NULL").collect():
+        rejected.setdefault(row["reason"], []).append(row["record"])
+    assert {reason: sorted(records) for reason, records in rejected.items()} == {r: sorted(records) for r, records in broken.items()}
+    assert [r["name"] for r in audited.where("reason IS NULL AND name IS NOT NULL").collect()] == ['a, "b"\nc'] * 2
+    counts = {r["file"]: tuple(r)[1:] for r in files.audit_counts(audited).collect()}
+    assert counts == {"one.csv": (10, 3, 2, 2, 3), "two.csv": (1, 1, 0, 0, 0)}
