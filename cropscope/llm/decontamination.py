@@ -10,8 +10,8 @@ shingle containment in the whole document.
 
 Items are read in blocks of ``items_per_block``; the index of one block is all that a
 worker holds, so neither the number of items nor that of documents is bounded.
-A-Z are lower-cased. Items with fewer than five words have no shingle and are never
-found; null and empty texts hold nothing.
+A-Z are lower-cased. An item with fewer than five words is found where all its words
+follow each other. Null and empty texts hold nothing.
 """
 
 from __future__ import annotations
@@ -76,6 +76,15 @@ class ItemIndex:
                     by_size.setdefault(size, []).append(len(self.ids))
                     self.ids.append(items[s.first + k][0])
                     self.shingles.append(own)
+        short: dict[int, list[tuple[np.ndarray, int]]] = {}
+        for s in text_slices(texts, fold_case=True):
+            words, first = s.word_hash(), np.searchsorted(s.doc, np.arange(s.n))
+            for k in np.flatnonzero((s.n_words > 0) & (s.n_words < SHINGLE_WORDS)):
+                n = int(s.n_words[k])
+                whole = ngram_hash(words[first[k] : first[k] + n], np.zeros(n, dtype=np.int64), n)[0]
+                short.setdefault(n, []).append((whole, items[s.first + k][0]))
+        self.short_ids = {n: [i for _, i in found] for n, found in short.items()}
+        self.short = {n: _Table([whole for whole, _ in found], list(range(len(found)))) for n, found in short.items()}
         self.few = _Table([self.shingles[i] for i in by_size[1]], by_size[1]) if 1 in by_size else None
         self.tables = {size: [_Table([np.min(self.shingles[i] * f, keepdims=True) for i in own], own) for f in _FACTORS]
                        for size, own in sorted(by_size.items()) if size > 1}
@@ -117,6 +126,11 @@ class ItemIndex:
                     n = int((own[np.minimum(np.searchsorted(own, wanted), len(own) - 1)] == wanted).sum()) if len(own) else 0
                     if 4 * n >= 3 * len(wanted):
                         matches[d].append((self.ids[i], n, len(wanted)))
+            for n, table in self.short.items():
+                hashes, at = ngram_hash(s.word_hash(), s.doc, n)
+                place, item = table.find(hashes)
+                for d, i in sorted(set(zip(s.doc[at[place]].tolist(), item.tolist()))):
+                    matches[d].append((self.short_ids[n][i], 1, 1))
             out += matches
         return out
 

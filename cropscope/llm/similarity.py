@@ -3,20 +3,18 @@
 Two documents link when the Jaccard similarity of their sets of five-word shingles
 is at least 3/4. No link is missed:
 
-* Each shingle flips one bit of a long parity sketch. Where two sketches differ, the
-  sets differ, so at most a seventh of the summed set sizes can differ in linked
-  documents.
-* Sketches of a size band are cut into as many segments. Fewer segments differ than
-  shingles do, so of any agreed order of segments, two linked documents share one
-  among the first few. Only those are joined, as XORs of their shingle hashes.
-* Segments of rare shingles come first in that order. Shared passages and licence
-  lines, which say nothing about whole documents, thus bring few documents together.
+* Each shingle flips one bit of a parity sketch as long as its hash. Of a set's own set
+  bits, a linked document lacks at most a quarter. So of any agreed order of bits, two
+  linked documents share one among the first quarter and one more of each.
+* Within size bands, documents that share such a bit are joined.
+* Bits of rare shingles come first in that order. Shared passages and licence lines,
+  which say nothing about whole documents, thus bring few documents together.
 * Candidates are first held against short sketches, then against the whole texts.
 
-Equal sets count as one text, and a task sends its keys once. Within a segment every
-text is compared with one pivot. After linked documents are grouped, only
-those outside a segment's main group are compared with the others, so a large group of
-near copies is never expanded into all its pairs.
+Equal sets count as one text, and a task sends its keys once. Of all texts that share a
+bit, each is compared with one pivot. After linked documents are grouped, only those
+outside a bit's main group are compared with the others, so a large group of near copies
+is never expanded into all its pairs.
 
 A document with fewer than five words has its whole word sequence as the only
 shingle. Null texts and texts without words have an empty set and link with nothing.
@@ -77,24 +75,25 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
     return level
 
 
-def _bands(n: int) -> Iterator[tuple[int, int]]:
-    """Bits of the segment number and how many shingles can differ, for each band a set of n is joined in."""
-    low, bits = (0, BUCKET_BITS) if n < 64 else (64 * 8 ** ((int(n // 64).bit_length() - 1) // 3), 0)
-    yield bits or (4 * low).bit_length() - 1, n // 3
-    if low and 3 * n < 4 * low:  # a smaller partner may lie in the band below
-        yield BUCKET_BITS if low == 64 else (low // 2).bit_length() - 1, (n + low - 1) // 7
+def _bands(n: int) -> Iterator[int]:
+    """The size bands in which a set of n is joined; each reaches eight times as far as the one below."""
+    band = (n // 64).bit_length() + 2
+    yield band // 3
+    if n >= 64 and 3 * n < 4 * 64 * 8 ** (band // 3 - 1):  # a smaller partner may lie in the band below
+        yield band // 3 - 1
 
 
-def segment_keys(shingles: np.ndarray, level: np.ndarray) -> np.ndarray:
-    """Keys of which a set shares at least one with every set it links with."""
-    keys = []
-    for bits, most in _bands(len(shingles)):
-        segment = shingles >> np.uint64(64 - bits)
-        starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
-        key = mix(np.bitwise_xor.reduceat(mix(shingles), starts) + np.uint64(bits))
-        commonness = np.minimum.reduceat(level[(shingles & _BUCKET).astype(np.int64)], starts)
-        keys.append(key[np.lexsort((key, commonness))[: most + 1]])
-    return np.concatenate(keys)
+def bit_keys(shingles: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which a set shares at least one with every set it links with, and each key's reach.
+
+    Where a key is the first one that two sets share, all before it are missing in the
+    other set. The reach is the size that the other set can have at most for a link.
+    """
+    n = len(shingles)
+    first = np.lexsort((shingles, level[(shingles & _BUCKET).astype(np.int64)]))[: n // 4 + 1]
+    reach = 7 * (n - np.arange(len(first))) // 3 - n
+    bands = list(_bands(n))
+    return np.concatenate([mix(shingles[first] + np.uint64(band)) for band in bands]), np.tile(reach, len(bands))
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
@@ -126,13 +125,17 @@ def _keys(batches: Iterator[pa.RecordBatch], level: np.ndarray) -> Iterator[pa.R
     seen: set[int] = set()
     for batch in batches:
         for s in text_slices(batch.column(0), fold_case=True):
-            keys, ids = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+            keys, reach, ids, sizes = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)], [], []
             for shingles in shingle_sets(s):
                 if len(shingles) and (own := _fingerprint(shingles)) not in seen:
                     seen.add(own)
-                    keys.append(segment_keys(shingles, level))
-                    ids.append(np.full(len(keys[-1]), own))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "id"])
+                    for found, value in zip((keys, reach), bit_keys(shingles, level)):
+                        found.append(value)
+                    ids.append(own)
+                    sizes.append(len(shingles))
+            counts = [len(k) for k in keys[1:]]
+            columns = np.concatenate(keys).view(np.int64), *(np.repeat(np.array(v, dtype=np.int64), counts) for v in (ids, sizes)), np.concatenate(reach)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "n", "reach"])
 
 
 @arrow_udf(T.BooleanType())
@@ -174,9 +177,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = written(docs.mapInArrow(_summaries, "doc_id long, n_shingles long, id long, sketch array<long>"), f"{work}/documents")
 
     bucket = Window.partitionBy("key")
-    keys = docs.select("text").mapInArrow(lambda batches: _keys(batches, level), "key long, id long") \
-        .select("key", "id", F.min("id").over(bucket).alias("pivot"), F.max("id").over(bucket).alias("last"))
-    shared = written(keys.where("pivot <> last").select("key", "id", "pivot").distinct(), f"{work}/shared")
+    keys = docs.select("text").mapInArrow(lambda batches: _keys(batches, level), "key long, id long, n long, reach long") \
+        .select("*", F.min(F.struct("id", "n", "reach")).over(bucket).alias("pivot"), F.max("id").over(bucket).alias("last"))
+    shared = written(keys.where("pivot.id <> last").drop("last").distinct(), f"{work}/shared")
     classes = known.join(shared.select("id").distinct(), "id", "left_semi") \
         .groupBy("id").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("t")).select("id", "t.*")
     classes = written(classes, f"{work}/classes")
@@ -192,15 +195,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         return written(near.where(_similar("text_a", "text_b")).select("a", "b").distinct(), f"{work}/{name}-links")
 
-    to_pivot = shared.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    to_pivot = shared.where("id <> pivot.id AND n <= pivot.reach AND pivot.n <= reach") \
+        .select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct()
     links = verified(to_pivot, "pivot")
 
-    members = shared.join(connected_components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    sizes = members.groupBy("key", "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    members = written(members.join(mixed.select("key", F.col("main.component").alias("main")), "key"), f"{work}/mixed")
-    outside = members.where("component <> main").select("key", F.col("id").alias("x"), F.col("component").alias("c"))
-    left = outside.join(members, "key").where("c <> component").select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")) \
+    # Of two sets that link, the smaller one reaches its own size; only such sets look for others outside their group.
+    members = shared.drop("pivot").join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    groups_of = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    members = written(members.join(groups_of.where("least <> most"), "key"), f"{work}/mixed")
+    small, large = members.where("n <= reach").alias("s"), members.alias("l")
+    fits = F.expr("s.key = l.key AND l.n BETWEEN s.n AND s.reach AND s.n <= l.reach AND s.component <> l.component")
+    left = small.join(large, fits).select(F.least("s.id", "l.id").alias("a"), F.greatest("s.id", "l.id").alias("b")) \
         .distinct().join(to_pivot, ["a", "b"], "left_anti")
     groups = connected_components(links.unionByName(verified(left, "outside")))
 

@@ -29,9 +29,8 @@ MAX_CHARS = 12_000
 REJECT_AT = 0.3
 WINDOW, STEP = 48, 24
 WORD_ROWS, GRAM_ROWS, EMBED, HIDDEN = 1 << 13, 1 << 15, 8, 8
-EPOCHS, BATCH, RATE, DECAY = 14, 64, 0.01, 1e-5
-# Small samples are read more often, for at least this many steps.
-MIN_STEPS = 500
+# Every sample is read as often as this many steps take.
+STEPS, BATCH, RATE, DECAY = 656, 64, 0.01, 1e-5
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
 _LOWER[[9, 10, 11, 12, 13]] = 32
@@ -202,7 +201,7 @@ def fit(texts: list[str], labels: list[int]) -> Network:
     slices = [(Windows(s), np.array(labels[s.first : s.first + s.n])) for s in text_slices(pa.array(texts, pa.string()))]
     mean = {name: np.zeros_like(value) for name, value in net.p.items()}
     square = {name: np.zeros_like(value) for name, value in net.p.items()}
-    step, epochs = 0, max(EPOCHS, -(-MIN_STEPS * BATCH // max(1, len(texts))))
+    step, epochs = 0, -(-STEPS * BATCH // max(1, len(texts)))
     for epoch in range(epochs):
         for w, label in [slices[k] for k in order.permutation(len(slices))]:
             if not len(w.doc):
@@ -228,12 +227,16 @@ def fit(texts: list[str], labels: list[int]) -> Network:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Network:
-    """Fit the network to a bounded sample of the labelled texts."""
+    """Fit the network to a bounded sample of the labelled texts.
+
+    At most ``MAX_PER_CLASS`` texts of each label are read. Labelled texts of more than
+    ``MAX_CHARS`` characters are left out of the sample; texts to score may have any length.
+    """
     known = labels.select(labels[id_col].alias("_id"), labels[label_col].alias("label")).dropna()
     picked = known.where("label = 1").orderBy(F.xxhash64("_id"), "_id").limit(MAX_PER_CLASS) \
         .unionByName(known.where("label = 0").orderBy(F.xxhash64("_id"), "_id").limit(MAX_PER_CLASS))
-    sample = docs.join(F.broadcast(picked), docs[id_col] == F.col("_id")).where(F.length(docs[text_col]) <= MAX_CHARS) \
-        .select("_id", docs[text_col].alias("text"), "label").orderBy(F.xxhash64("_id"), "_id", "text").limit(2 * MAX_PER_CLASS).toPandas()
+    texts = docs.select(docs[id_col].alias("_id"), docs[text_col].alias("text")).where(F.length("text") <= MAX_CHARS)
+    sample = texts.join(F.broadcast(picked), "_id").select("_id", "text", "label").orderBy(F.xxhash64("_id"), "_id", "text").limit(2 * MAX_PER_CLASS).toPandas()
     return fit(sample["text"].tolist(), sample["label"].tolist())
 
 

@@ -172,3 +172,44 @@ def test_audit_finds_changed_missing_and_added_records(spark):
     found = {tuple(r) for r in fixity.audit_records(frame(rows), frame(other)).collect()}
     assert found == {("a", 900_000, "missing"), (*other[10][:2], "changed"), ("c", 0, "added")}
     assert fixity.audit_records(frame(rows), frame(rows)).count() == 0
+
+
+def test_items_of_a_few_words_are_found_whole(spark):
+    bench = spark.createDataFrame([(1, "Red fox"), (2, "fox"), (3, "red fox runs far"), (4, None), (5, " ")], "item_id long, text string")
+    docs = docs_of(spark, ["the red FOX sat", "a foxglove", "red\nfox runs far away fox", "red", "fox red", None, ""])
+    found = decontamination.find_items(docs, bench).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 1), (0, 2), (2, 1), (2, 2), (2, 3), (4, 2)]
+
+
+def test_toxicity_sample_ignores_columns_with_clashing_names(spark):
+    docs = spark.createDataFrame([(k, f"{prose(40)} {'vexonal' if k % 2 else ''}", 7, "x", 3) for k in range(40)],
+                                 "doc_id long, text string, label int, _id string, toxic int")
+    labels = spark.createDataFrame([(k, k % 2, 5) for k in range(40)] + [(None, 1, 5), (3, None, 5)], "doc_id long, toxic int, label int")
+    net = toxicity.train(docs, labels)
+    assert toxicity.drop_toxic(docs, net).columns == docs.columns
+    assert toxicity.drop_toxic(docs, toxicity.train(docs.where("false"), labels)).count() >= 0
+
+
+def test_near_duplicates_equal_brute_force_with_a_shared_passage(spark):
+    # Many texts consist mostly of one passage; only some of them link, at sizes on both sides of a band's edge.
+    passage = prose(60)
+    texts = [f"{passage} {prose(DRAW.randint(3, 30))}" for _ in range(150)]
+    texts += [" ".join(w if DRAW.random() > 0.02 else "typo" for w in t.split(" ")) for t in texts[:60]]
+    sets = []
+    for text in texts:
+        words = text.lower().split()
+        sets.append({tuple(words[i : i + 5]) for i in range(len(words) - 4)})
+    smallest = list(range(len(texts)))
+
+    def root(k):
+        while smallest[k] != k:
+            k = smallest[k]
+        return k
+
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
+                x, y = sorted((root(i), root(j)))
+                smallest[y] = x
+    rows = similarity.near_duplicates(docs_of(spark, texts).repartition(3)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {k: root(k) for k in range(len(texts))}
