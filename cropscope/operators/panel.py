@@ -115,15 +115,9 @@ def series_ids(panel: DataFrame) -> DataFrame:
     return dense_ids(panel, SERIES_KEY, "series_id")
 
 
-def existing_pairs(countries: DataFrame, crops: DataFrame, panel: DataFrame) -> DataFrame:
-    """Pairs of a listed country and a listed crop that have panel rows.
-
-    Instead of testing every country x crop pair, the panel's own pairs are
-    semi-joined against both lists.
-    """
-    pairs = panel.select("country", "crop").distinct()
-    return pairs.join(countries, "country", "left_semi").join(crops, "crop", "left_semi") \
-        .select("country", "crop")
+def existing_pairs(panel: DataFrame) -> DataFrame:
+    """Pairs of a country and a crop that have panel rows."""
+    return panel.select("country", "crop").distinct()
 
 
 def series_observations(panel: DataFrame, country: str | None = None, crop: str = "Maize") -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cropscope.functions.numeric import pearson, ratio, spread_or_zero
+from cropscope.functions.numeric import exact_sum, pearson, ratio, spread_or_zero
 from cropscope.operators.change import CHANGES_CTE
 from cropscope.session import shared_dir
 
@@ -137,32 +137,17 @@ def mse_summary(model: DataFrame, cap: float = 1e11) -> DataFrame:
 
 # Gradient descent -------------------------------------------------------
 
-EXACT_SUM = "decimal(38,18)"
-
-
-def _exact_sum(col: Column) -> Column:
-    """Sum of doubles that does not depend on the order of the rows.
-
-    Each value is held as a DECIMAL(38,18) (18 decimal places, magnitudes
-    below 1e20); decimal addition is exact and associative, so partitioning
-    and merge order cannot change the result, which is rounded back to
-    double once. A series with larger values is summed as doubles.
-    """
-    exact = F.try_sum(col.try_cast(EXACT_SUM)).cast("double")
-    return F.coalesce(F.when(F.max(F.abs(col)) < F.lit(1e20), exact), F.sum(col))
-
-
 def design_sums(rows: DataFrame, y: str, features: tuple[str, ...]) -> DataFrame:
     """Per series: n, A = sum f f' (row-major, f = features + constant 1) and b = sum f y.
 
     The joint descent amplifies rounding differences in these sums for
-    series that run away, so they are summed exactly (see ``_exact_sum``)
+    series that run away, so they are summed exactly (see ``exact_sum``)
     and the result is the same however the rows are partitioned.
     """
     f = [F.col(c) for c in features] + [F.lit(1.0)]
     k = len(f)
-    a = [_exact_sum(f[i] * f[j]) for i in range(k) for j in range(k)]
-    b = [_exact_sum(f[i] * F.col(y)) for i in range(k)]
+    a = [exact_sum(f[i] * f[j]) for i in range(k) for j in range(k)]
+    b = [exact_sum(f[i] * F.col(y)) for i in range(k)]
     return rows.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n"), F.array(*a).alias("a"), F.array(*b).alias("b"))
 
 

@@ -8,12 +8,16 @@ publishes a complete new version (see ``TableStore``). Each job returns
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cropscope.operators import change, clean, climate, panel, rank, regression, stats
+from cropscope.plans.releases import Release, Releases
 from cropscope.plans.store import TableStore
 from cropscope.sources import files
 from cropscope.sources.raw import RawInputs
@@ -150,15 +154,39 @@ def clean_all(store: TableStore, raw: RawInputs) -> dict[str, int]:
 
 
 def run_all(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Clean the raw inputs, build the panel, run the five analyses; (table, rows) of the 16 results."""
+    """Run all stages on the raw inputs and publish a release; (table, rows) of the 16 results.
+
+    Readers of ``releases(store)`` never see tables of two runs.
+    """
     store = store or TableStore(spark)
-    raw = RawInputs.load(spark, data_dir)
+    written = build_results(store, RawInputs.load(spark, data_dir))
+    releases(store).publish(store, RESULT_TABLES)
+    return _counts(spark, written)
+
+
+def releases(store: TableStore) -> Releases:
+    """The releases of the sixteen result tables that ``run_all`` published from this store's folder."""
+    return Releases(store.spark, f"{store.root}/_releases/{store.database}")
+
+
+def build_results(store: TableStore, raw: RawInputs) -> dict[str, int]:
+    """Clean the raw inputs, build the panel, run the five analyses; rows of each of the 16 results."""
     clean_all(store, raw)
     written = panel_job(store, raw.area_codes)
     for job in (price_change_job, yield_ranking_job, yield_weather_job, price_regression_job,
                 yield_regression_job):
         written.update(job(store))
-    return _counts(spark, {name: written[name] for name in RESULT_TABLES})
+    return {name: written[name] for name in RESULT_TABLES}
+
+
+def publish_releases(store: TableStore, raw: RawInputs, cut: dt.datetime) -> tuple[Release, Release]:
+    """Two releases of all result tables: without the production rows that landed from ``cut`` on, and with them."""
+    before = replace(raw, crop_elements=raw.crop_elements.where(F.col("loaded_at") < F.lit(cut)))
+    published = []
+    for inputs in (before, raw):
+        build_results(store, inputs)
+        published.append(releases(store).publish(store, RESULT_TABLES))
+    return published[0], published[1]
 
 
 # Export -------------------------------------------------------------------
@@ -167,14 +195,15 @@ def export_csv(store: TableStore, name: str, folder: str) -> int:
     """Write table ``name`` as headed UTF-8 CSV with ``<table>.<column>`` lower-case headers.
 
     Fields holding commas or quotes are quoted, quotes doubled. Returns the
-    number of data lines read back from the written files.
+    number of data lines, counted while they are written.
     """
     table = store.read(name)
     headers = [f"{name}.{column}".lower() for column in table.columns]
     target = f"{folder.rstrip('/')}/{name}"
-    (table.toDF(*headers).write.mode("errorifexists")
+    written = Observation()
+    (table.toDF(*headers).observe(written, F.count(F.lit(1)).alias("lines")).write.mode("errorifexists")
      .options(**TEXT_AS_IS, header=True, encoding="UTF-8").csv(target))
-    return store.spark.read.options(**TEXT_AS_IS, header=True, multiLine=True).csv(target).count()
+    return written.get["lines"]
 
 
 def export_dashboard_csv(store: TableStore, folder: str, tables=RESULT_TABLES) -> DataFrame:

@@ -7,13 +7,15 @@ read return a lazy DataFrame; the stage jobs write tables first (see
 
 from __future__ import annotations
 
+import datetime as dt
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropscope.operators import change, clean, climate, outlook, panel, profile, rank, regression, stats, supply
-from cropscope.plans import history, jobs, views
+from cropscope.operators import (change, clean, climate, market, outlook, panel, pooled, profile, rank, regression, stats,
+                                 suitability, supply)
+from cropscope.plans import history, jobs, releases, views
 from cropscope.plans.store import TableStore
 from cropscope.plans.study import Study
 from cropscope.session import shared_dir
@@ -75,8 +77,7 @@ def series_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def existing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Study(spark, data_dir).panel
-    return panel.existing_pairs(panel.distinct_countries(p), panel.distinct_crops(p), p)
+    return panel.existing_pairs(Study(spark, data_dir).panel)
 
 
 def series_observations(spark: SparkSession, data_dir: str, country: str | None = None,
@@ -520,3 +521,34 @@ def elastic_net_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather-yield models of every yearly data release, in a new history."""
     return history.add_releases(spark, RawInputs.load(spark, data_dir), f"{shared_dir(spark)}/model-history-{uuid4().hex}")
+
+
+def release_changes(spark: SparkSession, data_dir: str,
+                    cut: dt.datetime = dt.datetime(2010, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Publishes the result tables as known at ``cut`` and as known now; returns the panel entries that differ.
+
+    The releases go to a database of their own, so the current result tables stay as they are.
+    """
+    store = TableStore(spark, f"{shared_dir(spark)}/releases-{uuid4().hex}", "cropscope_releases")
+    old, new = jobs.publish_releases(store, RawInputs.load(spark, data_dir), cut)
+    return releases.panel_changes(old.read("panel"), new.read("panel"))
+
+
+# Markets and growing conditions -------------------------------------------
+
+def output_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    return market.output_price_index(s.production, s.prices)
+
+
+def dollar_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    return market.dollar_prices(s.raw.price_current, s.production)
+
+
+def crop_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suitability.crop_candidates(_panel_store(spark, data_dir).read("panel"))
+
+
+def weather_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pooled.weather_effects(_panel_store(spark, data_dir).read("panel"))

@@ -13,7 +13,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cropscope.session import shared_dir
 
@@ -27,6 +28,8 @@ class TableStore:
         self.database = database
         self.run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
         self._writes = 0
+        # Where this store wrote the newest files of each table.
+        self.locations: dict[str, str] = {}
         # Fingerprint of the raw inputs the written tables derive from (see ``is_current``).
         self.inputs_tag: str | None = None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_{database}'")
@@ -40,11 +43,13 @@ class TableStore:
         return f"{self.root}/{name}/{self.run_id}-{self._writes:04d}"
 
     def write(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` as a new version of table ``name``, publish it, return its row count."""
+        """Write ``df`` as a new version of table ``name``, publish it, return its row count, taken while writing."""
         location = self.path(name)
-        df.write.mode("errorifexists").parquet(location)
+        written = Observation()
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
         self.publish(name, location)
-        return self.read(name).count()
+        self.locations[name] = location
+        return written.get["rows"]
 
     def publish(self, name: str, location: str) -> None:
         """Point table ``name`` at the files in ``location``.

@@ -8,16 +8,14 @@ retention job removes them.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FOLDERS = "map<string, array<string>>"
+from cropscope.plans.versions import VersionLog
 
 
 @dataclass(frozen=True)
@@ -54,44 +52,23 @@ class Version:
         return [year for year, paths in self.folders.items() if len(paths) > most]
 
 
-class YearlyTable:
+class YearlyTable(VersionLog):
     """The versions of one table, numbered from 0 without gaps. One job at a time may write it.
 
     ``by`` names the column that holds a row's year.
     """
 
     def __init__(self, spark: SparkSession, root: str, columns: str, by: str = "year"):
-        self.spark, self.root, self.columns, self.by = spark, root.rstrip("/"), columns, by
-
-    def _saved(self, number: int) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(f"folders {FOLDERS}").parquet(f"{self.root}/versions/{number}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-
-    def newest(self) -> int:
-        """The number of the newest complete version, or -1; looks at as many as a binary search needs."""
-        beyond = 1
-        while self._saved(beyond - 1) is not None:
-            beyond *= 2
-        low, high = beyond // 2 - 1, beyond - 1  # ``low`` was found, ``high`` was not
-        while high - low > 1:
-            middle = (low + high) // 2
-            low, high = (middle, high) if self._saved(middle) is not None else (low, middle)
-        # A stop while a version was saved can leave its folder empty.
-        return low if low < 0 or not self._saved(low).isEmpty() else low - 1
+        super().__init__(spark, root)
+        self.columns, self.by = columns, by
 
     def at(self, number: int) -> Version:
         """The version of this number; before the first one the table is empty."""
-        folders = self._saved(number).first()["folders"] if number >= 0 else {}
-        return Version(self.spark, self.root, self.columns, self.by, {int(year): paths for year, paths in folders.items()})
+        return Version(self.spark, self.root, self.columns, self.by, {int(year): paths for year, paths in self.folders(number).items()})
 
     def current(self) -> Version:
         return self.at(self.newest())
 
     def save(self, version: Version, number: int) -> None:
         """Make this the version that readers find. Saving a number again, after a stop, does no harm."""
-        folders = F.from_json(F.lit(json.dumps(version.folders)), FOLDERS)
-        self.spark.range(1, numPartitions=1).select(folders.alias("folders")).write.mode("append").parquet(f"{self.root}/versions/{number}")
+        self.save_folders(version.folders, number)

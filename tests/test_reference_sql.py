@@ -7,9 +7,10 @@ import os
 import pytest
 
 import oracle
-from cropscope.operators import change, clean, climate, panel, profile, rank, regression, stats, supply
+from cropscope.operators import (change, clean, climate, market, panel, profile, rank, regression, stats, suitability,
+                                 supply)
 from cropscope.plans import queries as q
-from cropscope.plans import views
+from cropscope.plans import releases, views
 from cropscope.sources import catalog
 
 PAIRS = {
@@ -87,6 +88,10 @@ PAIRS = {
     "yield_by_weather_band": (q.yield_by_weather_band, stats.YIELD_BY_WEATHER_BAND_SQL),
     "regional_supply": (q.regional_supply, supply.REGIONAL_SUPPLY_SQL),
     "area_source_coverage": (q.area_source_coverage, supply.AREA_SOURCE_COVERAGE_SQL),
+    "output_price_index": (q.output_price_index, market.OUTPUT_PRICE_INDEX_SQL),
+    "dollar_prices": (q.dollar_prices, market.DOLLAR_PRICES_SQL),
+    "crop_candidates": (q.crop_candidates, suitability.CROP_CANDIDATES_SQL),
+    "release_changes": (q.release_changes, releases.RELEASE_CHANGES_SQL),
 }
 
 
