@@ -84,6 +84,16 @@ def solve_plane(s: DataFrame, *keep: str | Column, det_tol: float = 1e-12) -> Da
     return fitted.select(*keep, "coefficient1", "coefficient2", intercept.alias("intercept"))
 
 
+def plane_mse(variance: Column, n: Column) -> Column:
+    """The mean squared error of a plane that ``solve_plane`` fitted, from the centred sums and the variance of y.
+
+    What is left of the variance after an exact fit is rounding, and counts as 0.
+    """
+    c1, c2 = F.col("coefficient1"), F.col("coefficient2")
+    explained = (2 * c1 * F.col("s1y") + 2 * c2 * F.col("s2y") - c1 * c1 * F.col("s11") - c2 * c2 * F.col("s22") - 2 * c1 * c2 * F.col("s12")) / n
+    return F.when(variance - explained > F.lit(1e-14) * variance, variance - explained).otherwise(F.lit(0.0))
+
+
 # Scoring ----------------------------------------------------------------
 
 def predict_line(rows: DataFrame, model: DataFrame, y: str, x: str) -> DataFrame:

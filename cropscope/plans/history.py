@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cropscope import schemas
 from cropscope.operators import clean, climate, panel
-from cropscope.operators.regression import SERIES, plane_sums, solve_plane
+from cropscope.operators.regression import SERIES, plane_mse, plane_sums, solve_plane
 from cropscope.plans.yearly import YearlyTable
 from cropscope.sources.raw import RawInputs
 
@@ -50,10 +50,8 @@ def release_models(rows: DataFrame, releases: list[int]) -> DataFrame:
         # A distinct count would shuffle every row; a set holds a series' few years.
         F.count("*").alias("panel_rows"), F.size(F.collect_set("year")).alias("years"), digest.alias("digest"),
         F.var_pop(y).alias("vyy"), *plane_sums(y, x1, x2)).where(F.col("years") >= MIN_YEARS)
-    c1, c2, n = F.col("coefficient1"), F.col("coefficient2"), F.col("panel_rows")
-    explained = (2 * c1 * F.col("s1y") + 2 * c2 * F.col("s2y") - c1 * c1 * F.col("s11") - c2 * c2 * F.col("s22") - 2 * c1 * c2 * F.col("s12")) / n
     models = solve_plane(sums, "release", *SERIES, "panel_rows", "digest", "vyy", "s11", "s22", "s12", "s1y", "s2y") \
-        .withColumn("mse", F.greatest(F.col("vyy") - explained, F.lit(0.0)))
+        .withColumn("mse", plane_mse(F.col("vyy"), F.col("panel_rows")))
     before = F.lag(F.struct("release", "panel_rows", "digest")).over(Window.partitionBy(*SERIES).orderBy("release"))
     previous = F.element_at(F.create_map(*[F.lit(r) for pair in zip(releases[1:], releases) for r in pair]), F.col("release")) \
         if len(releases) > 1 else F.lit(None).cast("int")
