@@ -8,7 +8,7 @@ batches, and a text's count is the sum over its words.
 
 Words are separated by white space and carry the vocabulary's mark for a leading
 space. Characters outside the vocabulary count one token per UTF-8 byte. A null or
-empty text has no tokens.
+empty text has no tokens. A text is counted whole, even if it is one word of millions of characters.
 """
 
 from __future__ import annotations
@@ -65,12 +65,13 @@ class WordCounter(dict):
                 if char:
                     text = prefix + char
                     score, count = self._extend(text, best, tokens)
-                    path.append((child, text, [*best, score], [*tokens, count]))
+                    # No piece reaches further back, so the time grows in proportion to a word's length.
+                    path.append((child, text[max(0, len(text) + 1 - self.longest) :], [*best, score][-self.longest :], [*tokens, count][-self.longest :]))
                 else:
                     self[child] = tokens[-1]
 
     def _extend(self, text: str, best: list[float], tokens: list[int]) -> tuple[float, int]:
-        """Best score and token count of ``text``, given those of all its shorter prefixes."""
+        """Best score and token count at the end of ``text``, given those before each of its characters."""
         end = len(text)
         score, count = best[-1] + self.unknown, tokens[-1] + len(text[-1].encode("utf-8", "surrogatepass"))
         for start in range(max(0, end - self.longest), end):

@@ -89,10 +89,12 @@ def _settle(low: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
-    """The coded payload of a non-empty array of token ids below 65,536."""
+    """The coded payload of a non-empty array of token ids; raises ValueError for ids of 65,536 or more."""
     n_blocks = -(-len(ids) // BLOCK_IDS)
     steps = -(-len(ids) // n_blocks)
     alphabet, counts = np.unique(ids, return_counts=True)
+    if alphabet[-1] >= 1 << 16:
+        raise ValueError(f"token id {alphabet[-1]} does not fit these files, which hold ids below 65,536")
     freq = _frequencies(counts)
     freq_of, start_of = np.zeros((2, int(alphabet[-1]) + 1), dtype=np.int64)
     freq_of[alphabet], start_of[alphabet] = freq, np.cumsum(freq) - freq

@@ -52,6 +52,8 @@ def test_token_payload_round_trip_and_damage():
     for ids in ([2], [0, 0, 2], [7] * 9000, DRAW.choices(range(49408), k=5000)):
         payload = token_files.encode_ids(np.array(ids))
         assert token_files.decode_ids(payload).tolist() == ids
+    with pytest.raises(ValueError, match="65536"):
+        token_files.encode_ids(np.array([1, 65536]))
     broken = bytearray(payload)
     broken[-9] ^= 1
     with pytest.raises(ValueError, match="checksum"):
@@ -90,11 +92,17 @@ def test_packing_places_every_piece_without_gaps(spark):
 def test_unigram_counts_match_a_plain_search():
     scores = token_counts.load_scores(tokenizer_file("piece_bpe_32k.model"))
     plain, counter = models.Unigram([("<unk>", 0.0), *scores.items()], 0, False), token_counts.WordCounter(scores)
-    words = {"the", "there", "theories", "reading", "readable", "Straße", "w17", "unbelievable"}
+    words = {"the", "there", "theories", "reading", "readable", "Straße", "w17", "unbelievable", "".join(DRAW.choices(["the", "read", "ing", "x"], k=900))}
     counter.add(words)
     assert {w: counter[w] for w in words} == {w: len(plain.tokenize(token_counts.SPACE_MARK + w)) for w in words}
 
 
+def test_a_word_of_many_characters_takes_time_in_proportion():
+    counter = token_counts.WordCounter({"▁": -3.0, "ab": -1.0, "a": -2.0, "b": -2.0})
+    counter.add({"ab" * 150_000})
+    assert counter["ab" * 150_000] == 150_001
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base = [prose(n).split() for n in (4, 12, 40, 90, 300, 700)]
     texts = [" ".join(b) for b in base] * 2 + ODD
