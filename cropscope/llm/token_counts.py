@@ -66,15 +66,17 @@ class WordCounter(dict):
                     text = prefix + char
                     score, count = self._extend(text, best, tokens)
                     # No piece reaches further back, so the time grows in proportion to a word's length.
-                    path.append((child, text[max(0, len(text) + 1 - self.longest) :], [*best, score][-self.longest :], [*tokens, count][-self.longest :]))
+                    if len(text) < self.longest:
+                        path.append((child, text, [*best, score], [*tokens, count]))
+                    else:
+                        path.append((child, text[1:], [*best[1:], score], [*tokens[1:], count]))
                 else:
                     self[child] = tokens[-1]
 
     def _extend(self, text: str, best: list[float], tokens: list[int]) -> tuple[float, int]:
         """Best score and token count at the end of ``text``, given those before each of its characters."""
-        end = len(text)
         score, count = best[-1] + self.unknown, tokens[-1] + len(text[-1].encode("utf-8", "surrogatepass"))
-        for start in range(max(0, end - self.longest), end):
+        for start in range(len(text)):
             piece = self.scores.get(text[start:])
             if piece is not None and best[start] + piece > score:
                 score, count = best[start] + piece, tokens[start] + 1
