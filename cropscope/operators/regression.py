@@ -36,6 +36,15 @@ def _finite(col: Column) -> Column:
     return F.when(F.isnan(col) | (F.abs(col) == F.lit(math.inf)), None).otherwise(col)
 
 
+def by_series(rows: DataFrame) -> DataFrame:
+    """The rows with each series in one task, in as many tasks as shuffles have partitions.
+
+    The number is given because Spark otherwise merges partitions that look small, which they
+    no longer are where each row is then used many times over.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *SERIES)
+
+
 # Exact least squares ----------------------------------------------------
 
 def fit_line(rows: DataFrame, y: str, x: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cropscope import schemas
 from cropscope.operators import clean, climate, panel
-from cropscope.operators.regression import SERIES, plane_mse, plane_sums, solve_plane
+from cropscope.operators.regression import SERIES, by_series, plane_mse, plane_sums, solve_plane
 from cropscope.plans.yearly import YearlyTable
 from cropscope.sources.raw import RawInputs
 
@@ -41,14 +41,19 @@ def production_versions(crop_elements: DataFrame) -> DataFrame:
 
 
 def release_models(rows: DataFrame, releases: list[int]) -> DataFrame:
-    """The model of every series in each of the releases, with ``refitted``: whether its rows changed since the one before."""
-    holds = F.filter(F.array(*map(F.lit, releases)),
-                     lambda r: (r >= F.col("since")) & (F.col("until").isNull() | (r < F.col("until"))))
+    """The model of every series in each of the releases, with ``refitted``: whether its rows changed since the one before.
+
+    All rows of a series are brought to one task first. A row holds in dozens of releases, and those copies never leave the task.
+    """
+    holds = F.filter(F.array(*map(F.lit, releases)), lambda r: (r >= F.col("since")) & (r < F.col("until")))
+    # Of a year's rows that hold in a release, only the first in this order is not covered by those before it.
+    earlier = Window.partitionBy(*SERIES, "year").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
+    held = by_series(rows).withColumn("until", F.coalesce("until", F.lit(releases[-1] + 1))) \
+        .withColumn("covered", F.coalesce(F.max("until").over(earlier), F.lit(releases[0])))
     y, x1, x2 = "yield", "precipitation", "temperature"
     digest = F.sum(F.xxhash64("year", x1, x2, y).cast("decimal(38,0)"))
-    sums = rows.withColumn("release", F.explode(holds)).groupBy("release", *SERIES).agg(
-        # A distinct count would shuffle every row; a set holds a series' few years.
-        F.count("*").alias("panel_rows"), F.size(F.collect_set("year")).alias("years"), digest.alias("digest"),
+    sums = held.withColumn("release", F.explode(holds)).groupBy("release", *SERIES).agg(
+        F.count("*").alias("panel_rows"), F.count_if(F.col("release") >= F.col("covered")).alias("years"), digest.alias("digest"),
         F.var_pop(y).alias("vyy"), *plane_sums(y, x1, x2)).where(F.col("years") >= MIN_YEARS)
     models = solve_plane(sums, "release", *SERIES, "panel_rows", "digest", "vyy", "s11", "s22", "s12", "s1y", "s2y") \
         .withColumn("mse", plane_mse(F.col("vyy"), F.col("panel_rows")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 
@@ -100,3 +102,11 @@ def spark_rows(df) -> pd.DataFrame:
 
 def sql_rows(con, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
+
+
+def plan(df) -> str:
+    """The physical plan as Spark prints it."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue()

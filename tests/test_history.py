@@ -10,8 +10,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+import oracle
 from cropscope.operators import regression
-from cropscope.plans.history import MIN_YEARS, add_releases
+from cropscope.plans.history import MIN_YEARS, add_releases, release_models
 from cropscope.plans.study import Study
 from cropscope.sources.raw import RawInputs
 
@@ -56,3 +57,19 @@ def test_releases_are_added_once_and_never_change(spark, raw):
     key = ["release", "country", "crop"]
     a, b = (df.toPandas().sort_values(key).reset_index(drop=True) for df in (grown, at_once))
     assert a[[*key, "panel_rows", "refitted"]].equals(b[[*key, "panel_rows", "refitted"]])
+
+
+def test_rows_meet_their_releases_within_one_task(spark):
+    rows = spark.createDataFrame([], "country string, crop string, year int, yield double, precipitation double, "
+                                     "temperature double, since int, until int")
+    assert "hashpartitioning(release" not in oracle.plan(release_models(rows, [2001, 2002]))
+
+
+def test_years_of_a_release_count_once(spark):
+    """Two areas share a series: one row of 2000 is replaced, another joins later; 2001 to 2009 have one row each."""
+    rows = [(2000, 1.0, 2010, 2012), (2000, 2.0, 2012, None), (2000, 3.0, 2011, None)] + [(y, float(y), 2011, None) for y in range(2001, 2010)]
+    table = spark.createDataFrame(rows, "year int, yield double, since int, until int").selectExpr(
+        "'c' AS country", "'k' AS crop", "*", "cast(year % 7 AS double) AS precipitation", "cast(year % 5 AS double) AS temperature")
+    fitted = release_models(table, [2010, 2011, 2012, 2013]).orderBy("release").select("release", "panel_rows", "refitted").collect()
+    assert [tuple(r) for r in fitted] == [(2011, 11, True), (2012, 11, True), (2013, 11, False)]
+    assert release_models(table.where("year < 2009"), [2011, 2012]).count() == 0
