@@ -2,7 +2,7 @@
 
 Each landing is judged by what was known before it, so an alert is final: later rows
 never change or withdraw it. The stream keeps the yields of every series (area and crop)
-as keyed state, a few numbers a year. Alerts go to a file sink, which together with the
+as keyed state, a few numbers a year, with all series of an area under one key. Alerts go to a file sink, which together with the
 checkpoint writes each of them once, across stops and restarts.
 """
 
@@ -19,9 +19,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from cropscope import schemas
 from cropscope.functions.numeric import parse_double
 
-SERIES = "area_code long, item_code int"
 ALERT = "area_code long, item_code int, year int, loaded_at timestamp, yield double, average double"
-KNOWN = "year array<int>, landed array<long>, yield array<double>"
+KNOWN = "item_code array<int>, year array<int>, landed array<long>, yield array<double>"
 
 
 def _known_before(versions: list[tuple[int, float]], moment: int) -> float | None:
@@ -31,41 +30,44 @@ def _known_before(versions: list[tuple[int, float]], moment: int) -> float | Non
 
 
 def _judge(share: float, years: int):
-    """Judges the landings of one series in the order in which they landed."""
+    """Judges the landings of one area's series in the order in which they landed."""
     def judge(key: tuple, batches: Iterator, state: GroupState) -> Iterator:
         import pandas as pd
-        known: dict[int, list[tuple[int, float]]] = {}
+        known: dict[tuple[int, int], list[tuple[int, float]]] = {}
         if state.exists:
-            for year, moment, value in zip(*state.get):
-                known.setdefault(year, []).append((moment, value))
+            for item, year, moment, value in zip(*state.get):
+                known.setdefault((item, year), []).append((moment, value))
         # Copies of a row share all of these fields and collapse here.
-        landings = {(int(m), int(y)): float(v) for batch in batches for m, y, v in zip(batch["landed"], batch["year"], batch["yield"])}
+        landings = {tuple(key): value for batch in batches
+                    for *key, value in zip(*(batch[c].tolist() for c in ("landed", "item_code", "year", "yield")))}
         alerts = []
-        for (moment, year), value in sorted(landings.items()):
-            versions = known.setdefault(year, [])
+        for (moment, item, year), value in sorted(landings.items()):
+            versions = known.setdefault((item, year), [])
             if any(moment == seen for seen, _ in versions):
                 continue
-            before = [_known_before(known.get(y, []), moment) for y in range(year - years, year)]
+            before = [_known_before(known.get((item, y), []), moment) for y in range(year - years, year)]
             versions.append((moment, value))
             if not math.isnan(value) and all(v is not None and not math.isnan(v) for v in before):
                 average = sum(before) / years
                 if value < share * average:
-                    alerts.append((*key, year, moment, value, average))
-        entries = [(year, moment, value) for year, versions in known.items() for moment, value in versions]
+                    alerts.append((*key, item, year, moment, value, average))
+        entries = [(*series_year, *version) for series_year, versions in known.items() for version in versions]
         state.update(tuple(map(list, zip(*entries))))
-        yield pd.DataFrame(alerts, columns=["area_code", "item_code", "year", "landed", "yield", "average"])
+        if alerts:
+            yield pd.DataFrame(alerts, columns=["area_code", "item_code", "year", "landed", "yield", "average"])
     return judge
 
 
 def yield_alerts(crop_elements: DataFrame, share: float = 0.75, years: int = 5) -> DataFrame:
     """From a stream of production rows in landing order: yields below ``share`` of the average of the ``years`` before.
 
-    There is no alert where one of those years has no value yet, or an unusable one.
+    There is no alert where one of those years has no value yet, or an unusable one. Series
+    are judged by area, as each call of a Python function costs far more than a few more rows.
     """
     landings = crop_elements.where(F.col("element_code") == schemas.YIELD).select(
         "area_code", "item_code", "year", F.unix_micros("loaded_at").alias("landed"),
         F.coalesce(parse_double(F.col("value")), F.lit(math.nan)).alias("yield"))
-    alerts = landings.groupBy("area_code", "item_code").applyInPandasWithState(
+    alerts = landings.groupBy("area_code").applyInPandasWithState(
         _judge(share, years), ALERT.replace("loaded_at timestamp", "landed long"), KNOWN, "append", GroupStateTimeout.NoTimeout)
     return alerts.select("area_code", "item_code", "year", F.timestamp_micros("landed").alias("loaded_at"), "yield", "average")
 

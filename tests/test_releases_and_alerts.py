@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +101,19 @@ def test_weather_effects_equal_a_dense_solution(spark):
     moved = [(c, p, y, v + 1000 * (c == "C3") + 500 * (y == 1995), a, b) for c, p, y, v, a, b in rows]
     assert tuple(pooled.weather_effects(spark.createDataFrame(moved, schema)).first())[2:] == pytest.approx(found["Rye"][1:], rel=1e-8)
     assert pooled.weather_effects(spark.createDataFrame([], schema)).isEmpty()
+
+
+def test_series_of_an_area_are_judged_in_one_call():
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.known = value
+
+    years = list(range(2000, 2006))
+    landings = pd.DataFrame({"landed": years * 2, "item_code": [15] * 6 + [27] * 6, "year": years * 2,
+                             "yield": [10.0] * 5 + [2.0] + [10.0] * 5 + [9.0]})
+    state = State()
+    found = pd.concat(alerts._judge(0.75, 5)((1,), iter([landings]), state))
+    assert found.values.tolist() == [[1, 15, 2005, 2005, 2.0, 10.0]]
+    assert len(state.known[0]) == 12
