@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropscope.functions.numeric import ratio
-from cropscope.operators.regression import SERIES, elastic_net, elastic_net_moments, solve_plane
+from cropscope.operators.regression import SERIES, by_series, elastic_net, elastic_net_moments, solve_plane
 
 MIN_YEARS = 10
 YEAR_FOLDS = 5
+MEASURES = ("yield", "precipitation", "temperature")
 PENALTIES = tuple((reg, l1) for reg in (0.3, 30.0, 300.0, 3000.0, 30000.0) for l1 in (0.0, 0.8))
 
 
@@ -46,7 +47,7 @@ def harvest_outlook(panel: DataFrame, yield_model: DataFrame, price_model: DataF
 def earlier_year_models(panel: DataFrame) -> DataFrame:
     """For each series and year: the weather-yield plane and the mean yield of the years before it.
 
-    Rows are first reduced to sums per year, so a window holds one row per year
+    Nothing is shuffled if ``panel`` is partitioned by series. Rows are first reduced to sums per year, so a window holds one row per year
     however often rows repeat. Values count from those of the series' first year,
     which keeps the running sums precise.
     """
@@ -74,11 +75,27 @@ def earlier_year_models(panel: DataFrame) -> DataFrame:
     return solve_plane(sums.where("rows > 0").withColumns(centred | means), *SERIES, "year", "years", F.col("my").alias("baseline"))
 
 
+def with_models(rows: DataFrame, models: DataFrame, by: str, value: Column) -> DataFrame:
+    """Each row with every model of its series whose column ``by`` equals ``value``; rows without one are dropped.
+
+    A series' few models are gathered in one row. The join then needs the series alone as its
+    key, and inputs that are partitioned by series are not shuffled again.
+    """
+    fitted = [c for c in models.columns if c not in SERIES]
+    gathered = models.groupBy(*SERIES).agg(F.collect_list(F.struct(*fitted)).alias("_models"))
+    own = F.filter("_models", lambda m: m[by] == value)
+    return rows.join(gathered, list(SERIES)).withColumn("_own", own) \
+        .select(*rows.columns, F.explode("_own").alias("_model")) \
+        .select(*rows.columns, *[F.col(f"_model.{c}") for c in fitted if c not in rows.columns])
+
+
 def backtest_rows(panel: DataFrame, min_years: int = MIN_YEARS) -> DataFrame:
     """Panel rows with at least ``min_years`` earlier years, predicted from those years alone."""
-    models = earlier_year_models(panel).where(F.col("years") >= min_years)
+    rows = by_series(panel.select(*SERIES, "year", *MEASURES))
+    models = earlier_year_models(rows).where(F.col("years") >= min_years)
     prediction = F.col("coefficient1") * F.col("precipitation") + F.col("coefficient2") * F.col("temperature") + F.col("intercept")
-    return panel.join(models, [*SERIES, "year"]).select(*SERIES, "year", "yield", prediction.alias("prediction"), "baseline")
+    return with_models(rows, models.drop("years"), "year", F.col("year")) \
+        .select(*SERIES, "year", "yield", prediction.alias("prediction"), "baseline")
 
 
 def backtest_summary(scored: DataFrame) -> DataFrame:
@@ -97,14 +114,15 @@ def tuned_elastic_net(panel: DataFrame, penalties: tuple[tuple[float, float], ..
     scored keeps the defaults 0.3 and 0.8, with a NULL error.
     """
     fold = F.pmod("year", F.lit(folds))
+    rows = by_series(panel.select(*SERIES, "year", *MEASURES))
     trained_in = F.array_except(F.array(*[F.lit(k) for k in range(-1, folds)]), F.array(fold))  # -1: all years
-    moments = elastic_net_moments(panel.withColumn("left_out", F.explode(trained_in)),
+    moments = elastic_net_moments(rows.withColumn("left_out", F.explode(trained_in)),
                                   "yield", "precipitation", "temperature", (*SERIES, "left_out"))
     choices = F.array(*[F.struct(F.lit(reg).alias("regularisation"), F.lit(l1).alias("l1_share")) for reg, l1 in penalties])
     models = elastic_net(moments.select("*", F.inline(choices)), F.col("regularisation"), F.col("l1_share"),
                          (*SERIES, "left_out", "regularisation", "l1_share"))
     prediction = F.col("coefficient1") * F.col("precipitation") + F.col("coefficient2") * F.col("temperature") + F.col("intercept")
-    errors = (panel.withColumn("left_out", fold).join(models, [*SERIES, "left_out"])
+    errors = (with_models(rows, models, "left_out", fold)
               .groupBy(*SERIES, "regularisation", "l1_share").agg(F.avg(F.pow(F.col("yield") - prediction, 2)).alias("cv_mse")))
     tried = errors.groupBy(*SERIES).agg(F.min("cv_mse").alias("least"),
                                         F.collect_list(F.struct("regularisation", "l1_share", "cv_mse")).alias("tried"))

@@ -76,3 +76,7 @@ def test_unchanged_weather_leaves_production_unchanged(spark, panel):
     rows = outlook.harvest_outlook(panel, model, prices, 0.0, 0.0).collect()
     assert rows and all(r["expected_production"] == r["production"] for r in rows if r["yield"])
     assert all(r["expected_price"] is None for r in rows)
+
+
+def test_tuning_shuffles_each_row_once_however_many_models_it_meets(panel):
+    assert "left_out" not in "".join(line for line in oracle.plan(outlook.tuned_elastic_net(panel)).splitlines() if "Exchange" in line)
