@@ -19,5 +19,11 @@ def write_delimited(df: DataFrame, folder: str) -> DataFrame:
 
 
 def write_json_by_key(df: DataFrame, key: str, folder: str) -> None:
-    """Write each row as a JSON record under ``<folder>/<key>=<value>/``, Unicode intact."""
-    df.write.mode("errorifexists").partitionBy(key).json(folder)
+    """Write each row as a JSON record under ``<folder>/<key>=<value>/``, Unicode intact.
+
+    The time goes into creating a file for each key, not into the few bytes. Keys are therefore
+    spread over all cores, and every task puts its own files in place.
+    """
+    tasks = 4 * df.sparkSession.sparkContext.defaultParallelism
+    df.repartition(tasks, key).write.mode("errorifexists").partitionBy(key) \
+        .option("mapreduce.fileoutputcommitter.algorithm.version", 2).json(folder)

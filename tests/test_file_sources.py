@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 import oracle
 from cropscope.operators import clean, climate, panel
-from cropscope.sources import files
+from cropscope.sources import files, sinks
 from cropscope.sources.raw import RawInputs
 
 
@@ -102,3 +102,11 @@ def test_audit_accounts_for_every_landed_record(spark):
     assert [r["name"] for r in audited.where("reason IS NULL AND name IS NOT NULL").collect()] == ['a, "b"\nc'] * 2
     counts = {r["file"]: tuple(r)[1:] for r in files.audit_counts(audited).collect()}
     assert counts == {"one.csv": (10, 3, 2, 2, 3), "two.csv": (1, 1, 0, 0, 0)}
+
+
+def test_json_folders_are_written_by_many_tasks(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="json-"), "areas")
+    sinks.write_json_by_key(spark.range(0, 60, 1, 1).selectExpr("concat('k', id) AS id", "'é' AS name"), "id", folder)
+    parts = [name.split("-")[1] for key in os.listdir(folder) if key.startswith("id=") for name in os.listdir(f"{folder}/{key}") if name.startswith("part-")]
+    assert len(parts) == 60 and len(set(parts)) > 1
+    assert spark.read.json(folder).where("name = 'é'").count() == 60
