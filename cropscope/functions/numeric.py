@@ -10,19 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cropscope.functions.text import trim_space
 
-
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
 
 
 def parse_double(col: Column) -> Column:
-    """Text to double after trimming white space; NULL for empty or non-numeric text.
+    """Text to double, white space around it aside; NULL for empty or non-numeric text.
 
-    A cast alone would also take ``NaN``, ``Infinity`` and ``1.5d``.
+    A cast alone would also take ``NaN``, ``Infinity`` and ``1.5d``. It ignores the white space itself,
+    which saves replacing it in every value.
     """
-    text = trim_space(col)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(col.rlike(f"^{NUMBER}$"), col.try_cast("double"))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Text cleanup of names and raw fields."""
+"""Text cleanup of names."""
 
 from __future__ import annotations
 
@@ -6,14 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def trim_space(col: Column) -> Column:
-    """Strip leading and trailing white space, tabs and carriage returns included.
-
-    ``F.trim`` only removes the space character, which leaves ``'1.5\\r'``.
-    """
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
-
-
 def production_name(col: Column) -> Column:
     """Names of the production statistics: every comma and parenthesis deleted."""
     return F.translate(col, ",()", "")
@@ -21,4 +13,4 @@ def production_name(col: Column) -> Column:
 
 def price_name(col: Column) -> Column:
     """Names of the price statistics: ``', '`` becomes one space, double quotes go."""
-    return F.regexp_replace(F.replace(col, F.lit(", "), F.lit(" ")), '"', "")
+    return F.replace(F.replace(col, F.lit(", "), F.lit(" ")), F.lit('"'))

@@ -11,27 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropscope.functions.numeric import parse_double, spread_or_zero
-from cropscope.functions.text import trim_space
+from cropscope.functions.numeric import NUMBER, spread_or_zero
 
 MEASURES = ("precipitation", "temperature")
-_PATH_PATTERN = r"([^/]+)/([^/]+)\.csv$"
 
 
 def tag_lines(climate_lines: DataFrame) -> DataFrame:
-    """Add ``measure`` and ``iso3`` from the path; lines of other folders are dropped."""
-    measure = F.regexp_extract("path", _PATH_PATTERN, 1)
-    iso3 = F.regexp_extract("path", _PATH_PATTERN, 2)
-    return (climate_lines.withColumns({"measure": measure, "iso3": iso3})
-            .where(F.col("measure").isin(*MEASURES)))
+    """Add ``measure`` and ``iso3`` from the path ``.../<measure>/<iso3>.csv``; other files' lines are dropped."""
+    measure = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
+    file = F.substring_index("path", "/", -1)
+    return (climate_lines.withColumns({"measure": measure, "iso3": F.left(file, F.length(file) - 4)})
+            .where(F.col("measure").isin(*MEASURES) & F.col("path").endswith(".csv") & (F.col("iso3") != "")))
 
 
 def line_fields() -> dict:
-    """``year`` and ``value`` of a 'year,value' line after trimming; NULL where unparsable."""
-    parts = F.split(trim_space(F.col("line")), ",", -1)
-    well_formed = F.size(parts) == 2
-    year = F.when(well_formed & F.get(parts, 0).rlike(r"^[+-]?[0-9]+$"), F.get(parts, 0).try_cast("int"))
-    value = F.when(well_formed, parse_double(F.get(parts, 1)))
+    """``year`` and ``value`` of a 'year,value' line, white space around it aside; NULL where unparsable.
+
+    Spark computes both for the filter and again for the result, so each takes one match of the whole line.
+    """
+    line = F.col("line")
+    year = F.when(line.rlike(r"^\s*[+-]?[0-9]+,[^,]*$"), F.substring_index(line, ",", 1).try_cast("int"))
+    value = F.when(line.rlike(f"^[^,]*,{NUMBER}$"), F.substring_index(line, ",", -1).try_cast("double"))
     return {"year": year, "value": value}
 
 

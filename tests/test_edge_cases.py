@@ -11,6 +11,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+import oracle
 from cropscope import schemas
 from cropscope.functions.numeric import parse_double
 from cropscope.operators import change, clean, climate, panel, rank, regression, stats
@@ -380,3 +381,14 @@ def test_descent_survives_an_overflowing_series(spark):
     data = spark.createDataFrame(rows, "country string, crop string, y double, x double").repartition(5)
     found = {r["country"]: r for r in regression.gradient_descent(data, "y", ("x",), 0.01, 20).collect()}
     assert set(found) == {"a", "b", "c"} and abs(found["a"]["w0"]) < 100
+
+
+def test_climate_lines_are_parsed_without_rewriting_them(spark):
+    lines = spark.createDataFrame([
+        ("a/precipitation/NOL.csv", 2, "\t+1901,.5 \r"), ("a/precipitation/NOL.csv", 3, "1902 ,1"), ("a/precipitation/NOL.csv", 4, "1903,1,2"),
+        ("a/precipitation/NOL.csv", 5, "1904"), ("a/precipitation/.csv", 2, "1905,1"), ("a/rain/NOL.csv", 2, "1906,1"),
+        ("a/temperature/NOL.txt", 2, "1907,1"), ("temperature/X.csv.csv", 2, "1908,-1e1")], schemas.CLIMATE_LINES)
+    cleaned = climate.clean_climate(lines)
+    assert sorted(map(tuple, cleaned.collect())) == [("precipitation", "NOL", 1901, 0.5), ("temperature", "X.csv", 1908, -10.0)]
+    assert climate.climate_quarantine(lines).count() == 3
+    assert "regexp_replace" not in oracle.plan(cleaned)
