@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 import oracle
-from cropscope.operators import change, panel
+from cropscope.operators import change, outlook, panel
 from cropscope.plans import queries as q
 
 
@@ -169,3 +169,9 @@ def test_joint_descent_matches_mllib_on_the_sparse_design(spark):
     for r in ids.collect():
         g = r["series_id"]
         assert mine[(r["country"], r["crop"])] == pytest.approx((weights[g], weights[g + 3]), rel=1e-12, abs=1e-14)
+
+
+def test_backtest_shuffles_rows_by_series_alone(spark):
+    rows = spark.createDataFrame([], "country string, crop string, year int, yield double, precipitation double, temperature double")
+    shuffles = [line for line in oracle.plan(outlook.backtest_rows(rows)).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("year" in line for line in shuffles)
