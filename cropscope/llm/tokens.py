@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import cache
 
@@ -24,22 +26,60 @@ MAX_WHITE_SPACE = 100_000
 _LONG_WHITE_SPACE = re.compile(rf"\s{{{MAX_WHITE_SPACE}}}")
 
 
+# How lower-casing word tokenizers cut a text, and the same for words of ASCII and western European letters alone.
+WORD_CUTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WESTERN_CUTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+_WESTERN_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+# Words longer than this are left to the whole tokenizer.
+_SHORT_WORD = 100
+
+
+def _load(path: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
+    return Tokenizer.from_file(path)
+
+
+def _cuts_words(path: str) -> bool:
+    """Whether the tokenizer only composes and lower-cases a text, cuts it by ``WORD_CUTS`` and merges bytes."""
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    normalizers = (parts["normalizer"] or {}).get("normalizers", [])
+    cuts = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return ([n["type"] for n in normalizers] == ["NFC", "Replace", "Lowercase"] and normalizers[1]["pattern"] == {"Regex": r"\s+"}
+            and [c["type"] for c in cuts] == ["Split", "ByteLevel"] and cuts[0]["pattern"] == {"Regex": WORD_CUTS}
+            and cuts[0]["behavior"] == "Removed" and cuts[0]["invert"] and not cuts[1]["add_prefix_space"]
+            and not cuts[1]["use_regex"] and parts["post_processor"] is None)
+
+
 class _IdsOf(dict):
-    """Maps a piece of text to its ids as little-endian 32-bit integers; unknown pieces are encoded."""
+    """Maps a word to its ids as little-endian 32-bit integers; unknown words are encoded.
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    Most of the time for a short word goes into normalising and cutting it. Western words
+    need no more than lower case and a simple cut, and then go straight to the vocabulary's merges.
+    """
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+    def __init__(self, path: str):
+        self.tokenizer = _load(path)
+        self.merge = self.tokenizer.model.tokenize if _cuts_words(path) else None
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)", re.IGNORECASE)
+        self.letters = {i: _byte_letters(chr(i)) for i in range(128, 256)}
+
+    def __missing__(self, word: str) -> bytes:
+        if self.merge and len(word) <= _SHORT_WORD and _WESTERN_WORD.fullmatch(word) and not self.added.search(word):
+            ids = [token.id for piece in _WESTERN_CUTS.findall(word.lower())
+                   for token in self.merge(piece if piece.isascii() else piece.translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         if len(self) >= MAX_WORDS:
             self.clear()
-        return self.setdefault(piece, np.array(ids, dtype="<u4").tobytes())
+        return self.setdefault(word, array("I", ids).tobytes())
 
 
-def _load(path: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
-    return Tokenizer.from_file(path)
+def _byte_letters(text: str) -> str:
+    """A text as byte-level vocabularies write its UTF-8 bytes."""
+    others = sorted(set(range(256)) - set(PRINTABLE_BYTES))
+    return "".join(chr(b) if b in PRINTABLE_BYTES else chr(256 + others.index(b)) for b in text.encode())
 
 
 @cache
@@ -48,7 +88,7 @@ def word_encoder(path: str) -> Callable[[str | None], bytes]:
 
     Words repeat a lot; a worker encodes each once and then joins stored bytes.
     """
-    ids_of = _IdsOf(_load(path)).__getitem__
+    ids_of = _IdsOf(path).__getitem__
     return lambda text: b"".join(map(ids_of, text.replace("\n", " ").split(" "))) if text else b""
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models
 
-from cropscope.llm import chat, components, decontamination, fixity, packing, repetition, similarity, token_counts, token_files, toxicity, url_filter
+from cropscope.llm import chat, components, decontamination, fixity, packing, repetition, similarity, token_counts, token_files, tokens, toxicity, url_filter
 from cropscope.llm.tokens import byte_level_encoder, word_encoder
 
 DRAW = random.Random(4)
@@ -48,6 +48,20 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name, encoder):
         assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_short_western_words_need_only_the_merges_of_the_vocabulary():
+    path = tokenizer_file("word_bpe_49k.json")
+    whole, ids_of, draw = Tokenizer.from_file(path), tokens._IdsOf(path), random.Random(5)
+    letters = "'s'StTrReEvV'lLdDmM09$,.<|>ÀßÿÝ"
+    # Words made up for the test.
+    words = ["Don't", "x's'S", "Straße,", "ÉTÉ2024", "a_b", *("".join(draw.choices(letters, k=k % 12 + 1)) for k in range(500))]
+    ids_of.tokenizer = None
+    found = [np.frombuffer(ids_of[word], "<u4").tolist() for word in words]
+    assert found == [whole.encode(word, add_special_tokens=False).ids for word in words]
+    ids_of.tokenizer = whole
+    for word in ("a<|endoftext|>b", "<|STARTOFTEXT|>", "e\u0301t\u00e9", "x²", "ª", "İ", "ΣΑΣ", "a\tb", "w" * 300):
+        assert np.frombuffer(ids_of[word], "<u4").tolist() == whole.encode(word, add_special_tokens=False).ids
+
+
 def test_token_payload_round_trip_and_damage():
     for ids in ([2], [0, 0, 2], [7] * 9000, DRAW.choices(range(49408), k=5000)):
         payload = token_files.encode_ids(np.array(ids))
