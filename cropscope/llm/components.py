@@ -36,3 +36,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")) \
         .unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component"))).distinct()
+
+
+def join_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` of ``connected_components``, as they are once further ``links`` (a, b) count too.
+
+    Links within a group say nothing new, and many links between two groups count as one, so
+    the work grows with the groups that meet and not with the pairs that link them.
+    """
+    def grouped(end: str) -> DataFrame:
+        return groups.select(F.col("id").alias(end), F.col("component").alias(f"{end}_group"))
+
+    between = links.join(grouped("a"), "a", "left").join(grouped("b"), "b", "left") \
+        .select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b"))
+    merged = connected_components(between).select(F.col("id").alias("group"), F.col("component").alias("merged"))
+    moved = groups.join(merged, groups["component"] == merged["group"], "left") \
+        .select("id", F.coalesce("merged", "component").alias("component"))
+    return moved.unionByName(merged.join(groups, merged["group"] == groups["id"], "left_anti")
+                             .select(F.col("group").alias("id"), F.col("merged").alias("component")))

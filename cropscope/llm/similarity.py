@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-from cropscope.llm.components import connected_components
+from cropscope.llm.components import connected_components, join_components
 from cropscope.llm.words import TextSlice, mix, ngram_hash, text_slices
 from cropscope.llm.work import new_folder, written
 
@@ -200,14 +200,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = verified(to_pivot, "pivot")
 
     # Of two sets that link, the smaller one reaches its own size; only such sets look for others outside their group.
-    members = shared.drop("pivot").join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    groups = connected_components(links)
+    members = shared.drop("pivot").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     groups_of = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     members = written(members.join(groups_of.where("least <> most"), "key"), f"{work}/mixed")
     small, large = members.where("n <= reach").alias("s"), members.alias("l")
     fits = F.expr("s.key = l.key AND l.n BETWEEN s.n AND s.reach AND s.n <= l.reach AND s.component <> l.component")
     left = small.join(large, fits).select(F.least("s.id", "l.id").alias("a"), F.greatest("s.id", "l.id").alias("b")) \
         .distinct().join(to_pivot, ["a", "b"], "left_anti")
-    groups = connected_components(links.unionByName(verified(left, "outside")))
+    groups = join_components(groups, verified(left, "outside"))
 
     found = known.select("doc_id", "n_shingles", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     smallest = found.where("id is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))

@@ -139,6 +139,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found == {k: (len(s), g) for k, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_later_links_join_groups_and_count_once_between_two(spark, monkeypatch):
+    first = [(1, 2), (2, 3), (10, 11), (20, 21)]
+    later = [(a, b) for a in (1, 2, 3) for b in (10, 11)] + [(1, 3), (30, 21), (40, 41)]
+    frames = [spark.createDataFrame(links, "a long, b long") for links in (first, later, first + later)]
+    groups, whole = components.connected_components(frames[0]), components.connected_components(frames[2])
+    real, followed = components.connected_components, []
+
+    def counted(links):
+        followed.append(links.where("a <> b").distinct().count())
+        return real(links)
+
+    monkeypatch.setattr(components, "connected_components", counted)
+    joined = components.join_components(groups, frames[1])
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, whole.collect()))
+    assert followed == [3]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["id"]: r["component"] for r in components.connected_components(links).collect()}
